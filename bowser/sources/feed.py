@@ -74,6 +74,7 @@ def _typed_price(p: Column) -> Column:
         p["state"].alias("state"),
         p["fueltype"].alias("fuel_type"),
         F.when(~F.isnan(number), number).alias("price"),
+        p["price"].alias("price_text"),
         (p["price"].isNull() | number.isNotNull()).alias("price_ok"),
         p["lastupdated"].alias("last_updated"),
         parse_day_first(p["lastupdated"]).alias("obs_time"),
