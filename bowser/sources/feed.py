@@ -86,7 +86,8 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
     Columns: file_name, landed_at, feed, fetched_at, parsed, has_stations,
     has_prices, n_stations, n_prices, reason ('malformed', 'no_stations',
-    'no_prices' or NULL), accepted, stations (typed array), prices (typed array).
+    'no_prices' or NULL), accepted, load_reason (why a document is not
+    loaded, NULL when accepted), stations (typed array), prices (typed array).
 
     ``accepted`` is the load check: structure passes, every station code and
     price station code is a whole number, every station has numeric latitude
@@ -142,6 +143,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         )
     ) == F.size("prices")
     accepted = reason.isNull() & stations_ok & prices_ok & station_keys_unique & price_keys_unique
+    load_reason = (
+        F.when(reason.isNotNull(), reason)
+        .when(~stations_ok, F.lit("bad_station_value"))
+        .when(~prices_ok, F.lit("bad_price_value"))
+        .when(~station_keys_unique, F.lit("repeated_station_key"))
+        .when(~price_keys_unique, F.lit("repeated_price_key"))
+    )
     return out.select(
         "file_name",
         "landed_at",
@@ -154,6 +162,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.when(has_prices, F.size("prices")).cast("int").alias("n_prices"),
         reason.alias("reason"),
         F.coalesce(accepted, F.lit(False)).alias("accepted"),
+        load_reason.alias("load_reason"),
         "stations",
         "prices",
     )
