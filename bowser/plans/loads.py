@@ -202,14 +202,19 @@ def daily_avg_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.averages.content().select("date", "fuel_type", "average_price")
 
 
-def ingest_batch(store: FuelStore, docs: DataFrame, batch: str) -> None:
-    """Load one batch of landed rows: skip handled files, quarantine rejects, merge prices, record files."""
+def ingest_batch(store: FuelStore, docs: DataFrame, batch: str) -> str:
+    """Load one batch of landed rows: skip handled files, quarantine rejects, merge prices, record files.
+
+    Returns the folder holding the batch's parsed documents.
+    """
     spark = store.spark
     pending = store.unloaded(docs)
-    parsed = _persisted_parse(spark, pending, os.path.join(store.root, "_parsed", f"{batch}-{uuid.uuid4().hex[:8]}"))
+    parsed_dir = os.path.join(store.root, "_parsed", f"{batch}-{uuid.uuid4().hex[:8]}")
+    parsed = _persisted_parse(spark, pending, parsed_dir)
     store.quarantine_rejects(parsed)
     store.load_prices(parsed.where("accepted"))
     store.record_loaded(parsed, batch)
+    return parsed_dir
 
 
 def landing_weeks(docs: DataFrame) -> list:
