@@ -20,32 +20,28 @@ PADDED_24H_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
 PADDED_12H_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]$"
 
 
-def _parts(text: Column) -> Column:
-    return F.split(text, "[/ :]")
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_instant_to_wall_clock(ts: Column) -> Column:
+    """A TIMESTAMP instant to the TIMESTAMP_NTZ wall-clock time it has in UTC."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def parse_day_first(text: Column | str) -> Column:
     """Parse day-first date-time text, 24-hour (padded or not) or 12-hour AM/PM.
 
-    Returns NULL for anything else, including impossible dates and times.
+    Returns NULL for anything else, including impossible dates and times.  The
+    text is parsed with an explicit ``+0000`` offset, so the result is the same
+    wall-clock time whatever the session time zone, and each row runs exactly
+    one of the two patterns.
     """
     s = F.col(text) if isinstance(text, str) else text
-    p = _parts(s)
-
-    def num(i: int) -> Column:
-        return F.get(p, i).try_cast("int")
-
-    day, month, year, hour, minute, second = (num(i) for i in range(6))
-    marker = F.upper(F.get(p, 6))
-    hour24 = (
-        F.when(marker.isNull(), hour)
-        .when((hour >= 1) & (hour <= 12), F.when(marker == "PM", hour % 12 + 12).otherwise(hour % 12))
-    )
-    ok = s.rlike(LOOSE_PATTERN) & (second < 60)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(year, month, day, hour24, minute, second.cast("decimal(8,6)")),
-    )
+    zoned = F.concat(s, F.lit(" +0000"))
+    instant = F.when(
+        s.endswith("M") | s.endswith("m"), F.try_to_timestamp(zoned, F.lit("d/M/yyyy h:m:s a Z"))
+    ).otherwise(F.try_to_timestamp(zoned, F.lit("d/M/yyyy H:m:s Z")))
+    return F.when(s.rlike(LOOSE_PATTERN), utc_instant_to_wall_clock(instant))
 
 
 def obs_date(text: Column | str) -> Column:

@@ -108,7 +108,7 @@ def failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FAILED_RUNS_SQL = f"""WITH {RUNS_CTE}
 SELECT pipeline_name, run_id, CASE WHEN n_fail > 0 THEN 'fail' ELSE 'unfinished' END AS outcome, started_at,
-       CASE WHEN n_fail > 0 THEN nullif(rtrim(list_filter(string_split(replace(fail_logs, chr(13), ''), chr(10)), x -> length(rtrim(x)) > 0)[-1], ' ' || chr(9)), '') END AS error
+       CASE WHEN n_fail > 0 THEN nullif(rtrim(list_filter(string_split(replace(fail_logs, chr(13), ''), chr(10)), lambda x: length(rtrim(x)) > 0)[-1], ' ' || chr(9)), '') END AS error
 FROM runs WHERE n_fail > 0 OR (n_success = 0 AND n_fail = 0)"""
 
 

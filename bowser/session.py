@@ -29,6 +29,8 @@ def local_session(app: str = "bowser", cores: str = "*", checkpoint_dir: str | N
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.driver.memory", "8g")
+        # small local files: cheaper split opening gives every core a share of one file's row groups
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bowser.functions.timefmt import parse_day_first
+from bowser.functions.timefmt import parse_day_first, utc_instant_to_wall_clock
 from bowser.functions.values import to_double, to_whole_number
 
 # Every leaf is text: quoted and unquoted numbers both survive, and are typed later.
@@ -43,14 +43,9 @@ def feed_of(file_name: Column) -> Column:
 
 def fetched_at_of(file_name: Column) -> Column:
     """Fetch time from the yyyyMMddTHHmmss stamp in the file name (TIMESTAMP_NTZ)."""
-    stamp = F.nullif(F.regexp_extract(file_name, STAMP_PATTERN, 1), F.lit(""))
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(stamp, start, length).try_cast("int")
-
-    return F.try_make_timestamp_ntz(
-        part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2).cast("decimal(8,6)")
-    )
+    stamp = F.regexp_extract(file_name, STAMP_PATTERN, 1)
+    instant = F.try_to_timestamp(F.concat(stamp, F.lit(" +0000")), F.lit("yyyyMMdd'T'HHmmss Z"))
+    return F.when(stamp != "", utc_instant_to_wall_clock(instant))
 
 
 def _typed_station(s: Column) -> Column:
