@@ -31,6 +31,8 @@ def local_session(app: str = "bowser", cores: str = "*", checkpoint_dir: str | N
         .config("spark.driver.memory", "8g")
         # small local files: cheaper split opening gives every core a share of one file's row groups
         .config("spark.sql.files.openCostInBytes", str(1 << 20))
+        # list partition folders on the driver: a listing job costs more than it saves locally
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
