@@ -87,7 +87,7 @@ FROM runs GROUP BY ALL"""
 def last_error_line(logs) -> "F.Column":
     """Last non-empty line of a log text, trailing white space removed."""
     lines = F.filter(F.split(logs, r"\r?\n"), lambda x: F.length(F.rtrim(x)) > 0)
-    return F.regexp_replace(F.element_at(lines, -1), r"\s+$", "")
+    return F.regexp_replace(F.try_element_at(lines, F.lit(-1)), r"\s+$", "")
 
 
 def failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +95,7 @@ def failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = _runs(read_table(spark, tables_dir, "run_logs"))
     failed = F.col("n_fail") > 0
     unfinished = (F.col("n_success") == 0) & (F.col("n_fail") == 0)
-    error = F.when(failed & (F.size(F.filter(F.split(F.col("last_fail.logs"), r"\r?\n"), lambda x: F.length(F.rtrim(x)) > 0)) > 0),
-                   last_error_line(F.col("last_fail.logs")))
+    error = F.when(failed, last_error_line(F.col("last_fail.logs")))
     return runs.where(failed | unfinished).select(
         "pipeline_name",
         "run_id",
