@@ -89,28 +89,29 @@ def _smoothed(counts: DataFrame, keys: list[str], prior: str, alpha: float) -> D
     return counts.select(*keys, ((F.col("k") + F.lit(alpha) * F.col(prior)) / (F.col("n") + F.lit(alpha))).alias("p"))
 
 
-def fit_cheaper_tomorrow(train: DataFrame, alpha: float = SMOOTHING) -> dict[str, DataFrame]:
+def fit_cheaper_tomorrow(train: DataFrame, alpha: float = SMOOTHING) -> dict:
     """Smoothed label rates at four levels of detail."""
     y = F.col("label").cast("double")
 
     def rates(keys):
         return train.groupBy(*keys).agg(F.sum(y).alias("k"), F.count(F.lit(1)).alias("n"))
 
-    base = train.agg((F.sum(y) / F.count(F.lit(1))).alias("p0"))
-    fuel = rates(["fuel_type", "weekday"]).crossJoin(base)
+    p0 = train.agg(F.avg(y)).first()[0]  # the overall rate: one number
+    p0 = 0.5 if p0 is None else float(p0)
+    fuel = rates(["fuel_type", "weekday"]).withColumn("p0", F.lit(p0))
     fuel = _smoothed(fuel, ["fuel_type", "weekday"], "p0", alpha).withColumnRenamed("p", "p1")
     state = rates(SERIES + ["weekday"]).join(fuel, ["fuel_type", "weekday"])
     state = _smoothed(state, SERIES + ["weekday"], "p1", alpha).withColumnRenamed("p", "p2")
     detail = rates(SERIES + ["weekday", "above"]).join(state, SERIES + ["weekday"])
     detail = _smoothed(detail, SERIES + ["weekday", "above"], "p2", alpha).withColumnRenamed("p", "p3")
-    return {"base": base, "fuel": fuel, "state": state, "detail": detail}
+    return {"base": p0, "fuel": fuel, "state": state, "detail": detail}
 
 
-def predict_cheaper_tomorrow(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
+def predict_cheaper_tomorrow(model: dict, rows: DataFrame) -> DataFrame:
     """p_cheaper per row, from the most detailed level that has seen the row's group."""
     out = (
-        rows.crossJoin(model["base"])
-        .join(model["fuel"], ["fuel_type", "weekday"], "left")
+        rows.withColumn("p0", F.lit(model["base"]))
+        .join(model["fuel"].drop("p0"), ["fuel_type", "weekday"], "left")
         .join(model["state"], SERIES + ["weekday"], "left")
         .join(model["detail"], SERIES + ["weekday", "above"], "left")
     )
