@@ -20,6 +20,12 @@ RUN_CLOCK = "2025-02-01 00:00:00"
 START_CONFIG = '{"source": "feed_docs"}'
 
 
+def config_json(spark: SparkSession, config: dict[str, str]) -> str:
+    """A run's configuration as JSON object text, as stored in the ``config`` column."""
+    row = spark.createDataFrame([tuple(config.values())], ", ".join(f"`{k}` STRING" for k in config))
+    return row.select(F.to_json(F.struct(*[F.col(f"`{k}`") for k in config]))).first()[0]
+
+
 def filter_runs(run_logs: DataFrame, name: str) -> DataFrame:
     """Run events of one job (exact, case-sensitive name)."""
     return run_logs.where(F.col("pipeline_name") == F.lit(name))
