@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bowser.operators.prices import observations
+from bowser.session import ensure_checkpoint_dir
 from bowser.sources.tables import read_table
 
 SERIES = ["state", "fuel_type"]
@@ -40,6 +41,13 @@ def daily_means(prices: DataFrame) -> DataFrame:
     return observations(prices, require_state=True).groupBy(*SERIES, "date").agg(F.avg("price").alias("mean"))
 
 
+def stored_daily_means(prices: DataFrame) -> DataFrame:
+    """Daily means written once under the checkpoint folder: every model step reads this small
+    table instead of re-aggregating the whole price history."""
+    ensure_checkpoint_dir(prices.sparkSession)
+    return daily_means(prices).checkpoint(eager=True)
+
+
 def _weekday(c: str = "date"):
     return (F.weekday(c) + 1).cast("int")
 
@@ -72,7 +80,7 @@ def forecast_week(daily: DataFrame, start: dt.date = FORECAST_START, days: int =
 
 def price_forecast_next_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean price forecast per state and fuel for the last seven days of 2024."""
-    return forecast_week(daily_means(read_table(spark, tables_dir, "fuel_prices")))
+    return forecast_week(stored_daily_means(read_table(spark, tables_dir, "fuel_prices")))
 
 
 def cheaper_tomorrow_examples(daily: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def predict_cheaper_tomorrow(model: dict, rows: DataFrame) -> DataFrame:
 
 def cheaper_tomorrow_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each state, fuel and day in Nov-Dec 2024: will tomorrow's mean price be lower than today's?"""
-    examples = cheaper_tomorrow_examples(daily_means(read_table(spark, tables_dir, "fuel_prices")))
+    examples = cheaper_tomorrow_examples(stored_daily_means(read_table(spark, tables_dir, "fuel_prices")))
     model = fit_cheaper_tomorrow(examples.where(F.col("date") <= F.lit(TRAIN_END)))
     test = examples.where((F.col("date") >= F.lit(TEST_START)) & (F.col("date") <= F.lit(TEST_END)))
     return predict_cheaper_tomorrow(model, test.select(*SERIES, "date", "weekday", "above"))
