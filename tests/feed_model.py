@@ -177,3 +177,117 @@ def apply_averages(tables_dir):
         for key, vals in groups.items():
             table[key] = sum(vals) / len(vals) if vals else None
     return [(k[0], k[1], v) for k, v in table.items()]
+
+
+def structural(doc):
+    obj = doc["obj"]
+    return isinstance(obj, dict) and isinstance(obj.get("stations"), list) and isinstance(obj.get("prices"), list)
+
+
+def flat_prices(tables_dir):
+    out = []
+    for doc in load_docs(tables_dir):
+        if not structural(doc):
+            continue
+        for p in doc["obj"]["prices"]:
+            if not isinstance(p, dict):
+                continue
+            lu = text_of(p.get("lastupdated"))
+            out.append((doc["file_name"], whole(p.get("stationcode")), text_of(p.get("state")), text_of(p.get("fueltype")),
+                        price_value(p.get("price")), lu, parse_time(lu)))
+    return out
+
+
+def flat_stations(tables_dir):
+    out = []
+    for doc in load_docs(tables_dir):
+        if not structural(doc):
+            continue
+        for s in doc["obj"]["stations"]:
+            if not isinstance(s, dict):
+                continue
+            loc = s.get("location")
+            lat = lon = None
+            if isinstance(loc, dict):
+                lat, lon = price_value(loc.get("latitude")), price_value(loc.get("longitude"))
+            out.append((doc["file_name"], whole(s.get("code")), text_of(s.get("brand")), text_of(s.get("name")),
+                        text_of(s.get("address")), text_of(s.get("state")), lat, lon))
+    return out
+
+
+def key_violations(tables_dir):
+    counts = {}
+    for f, code, _, fuel, _, lu, _ in flat_prices(tables_dir):
+        counts[(f, code, lu, fuel)] = counts.get((f, code, lu, fuel), 0) + 1
+    out = []
+    for (f, code, lu, fuel), n in counts.items():
+        if code is None or lu is None or fuel is None:
+            out.append((f, code, lu, fuel, n, "null_key"))
+        elif n > 1:
+            out.append((f, code, lu, fuel, n, "repeated"))
+    return out
+
+
+def late_prices(tables_dir, hours=24):
+    out = []
+    for doc in load_docs(tables_dir):
+        if not accepted(doc):
+            continue
+        for p in doc["obj"]["prices"]:
+            t = parse_time(p.get("lastupdated"))
+            lag = (doc["fetched_at"] - t).total_seconds() / 3600.0
+            if lag > hours:
+                out.append((doc["file_name"], whole(p.get("stationcode")), p.get("fueltype"), p.get("lastupdated"), lag))
+    return out
+
+
+def snapshot_daily_avg(tables_dir):
+    out = []
+    for doc in load_docs(tables_dir):
+        if not structural(doc):
+            continue
+        prices = [p for p in doc["obj"]["prices"] if isinstance(p, dict)]
+        if any(parse_time(text_of(p.get("lastupdated"))) is None for p in prices):
+            continue
+        groups = {}
+        for p in prices:
+            key = (parse_time(text_of(p.get("lastupdated"))).date(), text_of(p.get("fueltype")))
+            groups.setdefault(key, []).append(price_value(p.get("price")))
+        for (d, fuel), vals in groups.items():
+            nums = [v for v in vals if v is not None]
+            out.append((doc["file_name"], d, fuel, sum(nums) / len(nums) if nums else None, len(vals)))
+    return out
+
+
+def station_versions(tables_dir):
+    """Per code, (fetched_at, file_name, version) of accepted documents listing it, last listing per document."""
+    seq = {}
+    for doc in load_docs(tables_dir):
+        if not accepted(doc):
+            continue
+        seen = {}
+        for s in doc["obj"]["stations"]:
+            loc = s["location"]
+            seen[whole(s.get("code"))] = (s.get("name"), s.get("brand"), s.get("address"), s.get("state"),
+                                          number(loc.get("latitude")), number(loc.get("longitude")))
+        for code, version in seen.items():
+            seq.setdefault(code, []).append((doc["fetched_at"], doc["file_name"], version))
+    return seq
+
+
+def station_latest(tables_dir):
+    return [(code, *entries[-1][2][:4], entries[-1][2][4], entries[-1][2][5], entries[-1][1])
+            for code, entries in station_versions(tables_dir).items()]
+
+
+def station_history(tables_dir):
+    out = []
+    for code, entries in station_versions(tables_dir).items():
+        stretches = []
+        for fetched, _, version in entries:
+            if not stretches or stretches[-1][1] != version:
+                stretches.append([fetched, version])
+        for i, (start, version) in enumerate(stretches):
+            stop = stretches[i + 1][0] if i + 1 < len(stretches) else None
+            out.append((code, i + 1, *version, start, stop))
+    return out
