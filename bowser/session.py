@@ -9,6 +9,7 @@ the caller configured the session that way.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,13 +47,16 @@ def local_session(app: str = "bowser", cores: str = "*", checkpoint_dir: str | N
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the directory set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is configured, because a job must not silently fall
-    back to a folder that other executors cannot see.
+    Falls back to the directory set with ``SparkContext.setCheckpointDir``.  A
+    session on a ``local[...]`` master, where every task runs on this machine,
+    gets a fresh scratch folder when neither is set; on a cluster an unset
+    folder is an error, since executors could not see a machine-local one.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="bowser-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
