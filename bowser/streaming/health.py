@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bowser.operators.keyed import _remove
-from bowser.sources.feed import feed_of, fetched_at_of, parse_documents
+from bowser.sources.feed import feed_of, parse_documents
 from bowser.streaming.ingest import landed_stream
 
 HEALTH_SCHEMA = "feed STRING, hour_start TIMESTAMP_NTZ, n_files BIGINT, n_rejected BIGINT, max_lag_seconds BIGINT"

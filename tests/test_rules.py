@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bowser.functions.text import location_text, normalize_suburb, suburb_from_address
 from bowser.functions.timefmt import parse_day_first, timestamp_form
-from bowser.operators.keyed import SRC, merge_latest
+from bowser.operators.keyed import merge_latest
 from bowser.plans import averages, insight, loads, runlog
 from bowser.sources.tables import TABLE_SCHEMAS
 
