@@ -21,15 +21,15 @@ from bowser.functions.timefmt import parse_day_first, utc_instant_to_wall_clock
 from bowser.functions.values import to_double, to_whole_number
 
 # Every leaf is text: quoted and unquoted numbers both survive, and are typed later.
-# `location` stays text too, because some feeds send it as a string.
+# A `location` that is not an object (some feeds send a string) reads as NULL, and
+# Spark's partial results keep the rest of the document.
 DOCUMENT_SCHEMA = (
     "stations ARRAY<STRUCT<code: STRING, brand: STRING, name: STRING, address: STRING, "
-    "state: STRING, location: STRING>>, "
+    "state: STRING, location: STRUCT<latitude: STRING, longitude: STRING>>>, "
     "prices ARRAY<STRUCT<stationcode: STRING, state: STRING, fueltype: STRING, price: STRING, "
     "lastupdated: STRING>>, "
     "_corrupt_record STRING"
 )
-LOCATION_SCHEMA = "latitude STRING, longitude STRING"
 
 # `landing/<feed>/<yyyy/MM/dd>/prices_<yyyyMMddTHHmmss>_<feed>_<seq>.json`
 FEED_PATTERN = r"landing/([^/]+)/"
@@ -49,7 +49,7 @@ def fetched_at_of(file_name: Column) -> Column:
 
 
 def _typed_station(s: Column) -> Column:
-    loc = F.from_json(s["location"], LOCATION_SCHEMA)
+    loc = s["location"]
     return F.struct(
         to_whole_number(s["code"]).alias("station_code"),
         s["code"].alias("code_text"),
