@@ -1,9 +1,9 @@
 """Language identification in two steps: the family, then the language within it.
 
-Telling Spanish from German is easy; telling it from Italian is not.  A first model
-picks the language family, and linear support vector machines, one for each pair of
-languages in a family, then vote on the language.  All models read the same hashed
-character n-grams of the whole text.
+Telling Spanish from German is easy; telling it from Italian is not.  Linear support
+vector machines, one for each pair, first vote on the language family, and then others
+vote on the language within it.  All of them read the same hashed character n-grams of
+the whole text.
 """
 
 from __future__ import annotations
@@ -15,14 +15,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from bowser.llm.text import free_name, learned_from, read
-from bowser.session import ensure_checkpoint_dir
 
 #: Languages by family; a language not listed is a family of its own.
 FAMILIES = {
@@ -43,7 +40,11 @@ FAMILY_OF = {language: family for family, members in FAMILIES.items() for langua
 UNDETERMINED = "und"
 FEATURE_BITS = 12
 SAMPLE_PER_LANGUAGE = 1_000  # expected number of training texts, spread by the hash of their ids
-FIT_PARTITIONS = 8  # the sample is small; fitting reads it once a step
+FIT_STEPS = 300
+REGULARIZATION = 1e-5
+STEEPNESS = 4.0  # of the vote, as a function of the distance from the boundary
+FITTED = ("above", "one", "two", "weights", "bias")
+FITTED_TYPE = pa.schema(zip(FITTED, (pa.bool_(), pa.string(), pa.string(), pa.list_(pa.float32()), pa.float64())))
 _LETTERS = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
 
 
@@ -67,40 +68,68 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+Duels = dict[tuple[str, str], tuple[np.ndarray, float]]
+
+
+def _vote(names: list[str], duels: Duels, x: np.ndarray) -> tuple[str, float]:
+    """The name with the highest mean vote in its duels, and that vote."""
+    if len(names) == 1:
+        return names[0], 1.0
+    votes = dict.fromkeys(names, 0.0)
+    for one, two in combinations(names, 2):
+        weights, bias = duels[one, two]
+        vote = 1 / (1 + np.exp(-np.clip(STEEPNESS * (weights @ x + bias), -50, 50)))
+        votes[two] += vote / (len(names) - 1)
+        votes[one] += (1 - vote) / (len(names) - 1)
+    best = max(names, key=votes.__getitem__)
+    return best, float(votes[best])
+
+
 @dataclass
 class LanguageModel:
-    """Weights of the family model and of the duels between a family's languages."""
+    """The languages of each family, and the weights of the duels between families and within them."""
 
     members: dict[str, list[str]]
-    family_weights: np.ndarray = field(default_factory=lambda: np.zeros((0, 1 << FEATURE_BITS)))
-    family_bias: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    duels: dict[tuple[str, str], tuple[np.ndarray, float]] = field(default_factory=dict)
+    families: Duels = field(default_factory=dict)
+    languages: Duels = field(default_factory=dict)
 
     def predict(self, text: str) -> tuple[str, float]:
-        """The language and a score from 0 to 1: the family's probability times the mean vote in its duels."""
+        """The language and a score from 0 to 1, the product of the votes for its family and for itself."""
         if not self.members:
             return UNDETERMINED, 0.0
         x = features(text)
-        chances = np.ones(len(self.members))
-        if len(self.members) > 1:
-            chances = np.exp((z := self.family_weights @ x + self.family_bias) - z.max())
-            chances /= chances.sum()
-        best = int(chances.argmax())
-        languages = list(self.members.values())[best]
-        votes = dict.fromkeys(languages, 0.0 if len(languages) > 1 else 1.0)
-        for one, two in combinations(languages, 2):
-            weights, bias = self.duels[one, two]
-            vote = 1 / (1 + np.exp(-np.clip(4 * (weights @ x + bias), -50, 50)))
-            votes[two] += vote / (len(languages) - 1)
-            votes[one] += (1 - vote) / (len(languages) - 1)
-        language = max(languages, key=votes.__getitem__)
-        return language, float(chances[best] * votes[language])
+        family, sure = _vote(list(self.members), self.families, x)
+        language, surer = _vote(self.members[family], self.languages, x)
+        return language, sure * surer
+
+
+def fit_duel(x: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, float]:
+    """A linear support vector machine (squared hinge loss) by accelerated gradients; positive means the second."""
+    centre = (x[second].mean(axis=0) + x[~second].mean(axis=0)) / 2
+    x = x - centre
+    side = np.where(second, 1.0, -1.0).astype(np.float32)
+    weight = np.where(second, 0.5 / second.sum(), 0.5 / (~second).sum()).astype(np.float32)
+    top = np.ones(x.shape[1], np.float32)
+    for _ in range(10):
+        top = x.T @ (weight * (x @ top))
+        curvature = float(np.linalg.norm(top))
+        top /= max(curvature, 1e-12)
+    rate = 1 / (2.2 * curvature + REGULARIZATION)
+    w = ahead = np.zeros(x.shape[1], np.float32)
+    for step in range(FIT_STEPS):
+        short = np.maximum(0, 1 - side * (x @ ahead))
+        new = ahead - rate * (REGULARIZATION * ahead - 2 * x.T @ (weight * side * short))
+        ahead = new + step / (step + 3) * (new - w)
+        w = new
+    return w, -float(centre @ w)
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on (doc_id, text, lang) rows: about ``per_language`` texts with letters for each language."""
-    ensure_checkpoint_dir(labelled.sparkSession)
-    usable = labelled.where("lang IS NOT NULL")
+    """Fit on (doc_id, text, lang) rows: about ``per_language`` texts with letters for each language.
+
+    Each duel is fitted by a task of its own, on two such samples.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     members = defaultdict(list)
     for language in sorted(sizes):
@@ -110,26 +139,34 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     if len(sizes) < 2:
         return model
 
-    wanted = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < wanted[F.col("lang")] * 1_000_000
-    family = {language: i for i, own in enumerate(members.values()) for language in own}
-    families = F.create_map(*[F.lit(x) for k, i in family.items() for x in (k, float(i))])
-    sample = (
-        usable.where(draw & has_letter(F.col("text")))
-        .select("lang", families[F.col("lang")].alias("family"), _features("text").alias("x"))
-        .coalesce(FIT_PARTITIONS)
-        .checkpoint()
-        .select("lang", "family", array_to_vector("x").alias("features"))
+    # A duel between families takes as many texts as one between languages.
+    plan = []
+    for family, own in members.items():
+        for language in own:
+            duels = [(p, language == p[1], 1.0, False) for p in combinations(own, 2) if language in p]
+            duels += [(p, family == p[1], 1 / len(own), True) for p in combinations(members, 2) if family in p]
+            plan += [(language, *p, second, share * per_language / sizes[language], above) for p, second, share, above in duels]
+    plan = labelled.sparkSession.createDataFrame(
+        plan, "lang string, one string, two string, second boolean, share double, above boolean"
+    )
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    widest = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, 1_000_000 * per_language / n)])
+    sample = usable.where(draw < widest[F.col("lang")]).select("lang", draw.alias("draw"), _features("text").alias("x"))
+    duels = sample.join(F.broadcast(plan), "lang").where(F.col("draw") < 1_000_000 * F.col("share"))
+
+    def fit(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+        second = rows["second"].to_numpy()
+        weights, bias = fit_duel(x, second) if 0 < second.sum() < len(second) else (np.zeros(x.shape[1]), 0.0)
+        values = [*key, weights.tolist(), bias]
+        return pa.table({name: [getattr(v, "as_py", lambda v=v: v)()] for name, v in zip(FITTED, values)}, FITTED_TYPE)
+
+    fitted = duels.groupBy("above", "one", "two").applyInArrow(
+        fit, "above boolean, one string, two string, weights array<float>, bias double"
     )
-    common = {"standardization": False, "maxIter": 12}
-    if len(members) > 1:
-        fit = LogisticRegression(labelCol="family", family="multinomial", regParam=1e-4, **common).fit(sample)
-        model.family_weights, model.family_bias = fit.coefficientMatrix.toArray(), fit.interceptVector.toArray()
-    for own in members.values():
-        for one, two in combinations(own, 2):
-            pair = sample.where(F.col("lang").isin(one, two)).withColumn("label", (F.col("lang") == two).cast("double"))
-            fit = LinearSVC(regParam=1e-4, **common).fit(pair)
-            model.duels[one, two] = (fit.coefficients.toArray(), fit.intercept)
+    for r in fitted.toLocalIterator():
+        own = model.families if r["above"] else model.languages
+        own[r["one"], r["two"]] = (np.array(r["weights"], np.float32), r["bias"])
     return model
 
 
