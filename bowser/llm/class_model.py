@@ -33,7 +33,7 @@ OWN_SHARE = 5e-4
 ENDINGS = 1_024
 #: Words with at least this share are looked up in the tasks: 2,000,000 at most.
 TABLE_SHARE = 5e-7
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000  # by a task at a time
 END = b""  # no word is empty, so this marks the end of a text
 TOKENS, KNOWN, BASE, SCORE = -1, -2, -3, -4
 
@@ -94,12 +94,12 @@ def neighbour_counts(docs: DataFrame, units: Units) -> tuple[np.ndarray, np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit = Kept(shared.value.of)
         for batch in batches:
-            tokens = [END]
+            ids = [np.zeros(1, np.int32)]
             for text in batch["text"]:
-                tokens += spaced_words(text.as_py() or b"")
-                tokens.append(END)
-            ids = np.fromiter(map(unit.__getitem__, tokens), np.int64, len(tokens))
-            pairs, n = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
+                tokens = [*spaced_words(text.as_py() or b""), END]
+                ids.append(np.fromiter(map(unit.__getitem__, tokens), np.int32, len(tokens)))
+            ids = np.concatenate(ids)
+            pairs, n = np.unique(ids[:-1] * np.int64(size) + ids[1:], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     texts = docs.select(F.col("text").cast("binary").alias("text"))
