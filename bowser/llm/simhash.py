@@ -28,7 +28,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 SAMPLE = 65_536  # fingerprints the tree of shards is fitted on
-SHARD_POINTS = 4_096
+SHARD_POINTS = 65_536  # about a second of a task's time
+SAMPLE_LEAF = 16
 SCAN_POINTS = 2_048
 
 
@@ -120,7 +121,7 @@ def similar_fingerprints(points: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     total = points.count()
     fraction = max(1, total // SAMPLE)
     sample = points.where(F.pmod(F.xxhash64("fp"), F.lit(fraction)) == 0).toArrow()["fp"].to_numpy().view(np.uint64)
-    tree = fit_tree(np.sort(sample), SHARD_POINTS * len(sample) / max(1, total), max_bits)
+    tree = fit_tree(np.sort(sample), max(SAMPLE_LEAF, SHARD_POINTS * len(sample) / max(1, total)), max_bits)
     shared = points.sparkSession.sparkContext.broadcast(tree)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
