@@ -28,13 +28,10 @@ def suburb_from_address(address: Column | str, pattern: str = SUBURB_PATTERN) ->
 
 def normalize_suburb(suburb: Column | str) -> Column:
     """Trim, upper-case, collapse spaces and expand a leading NTH/STH/MT/PT."""
-    s = F.regexp_replace(F.trim(F.upper(_col(suburb))), r"\s+", " ")
-    first = F.substring_index(s, " ", 1)
-    expanded = F.coalesce(
-        *[F.when(first == k, F.concat(F.lit(v), F.substring(s, len(k) + 1, 1 << 20))) for k, v in SUBURB_ABBREVIATIONS.items()],
-        s,
-    )
-    return F.nullif(expanded, F.lit(""))
+    s = F.trim(F.regexp_replace(F.upper(_col(suburb)), r"\s+", " "))
+    for short, full in SUBURB_ABBREVIATIONS.items():
+        s = F.regexp_replace(s, f"^{short}(?= |$)", full)
+    return F.nullif(s, F.lit(""))
 
 
 def normalize_fuel(fuel: Column | str) -> Column:

@@ -16,10 +16,13 @@ def clean_price(c: Column | str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+# Casts also take type suffixes such as 1.5d, and words such as Infinity.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def to_double(c: Column | str) -> Column:
     """A JSON scalar read as text (quoted or not) to DOUBLE; NULL when not a finite number."""
-    x = _col(c).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    return F.when(_col(c).rlike(NUMBER_PATTERN), _col(c).try_cast("double"))
 
 
 def to_whole_number(c: Column | str) -> Column:

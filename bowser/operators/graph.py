@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from bowser.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
 
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component = least id of the vertex's connected component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction suffices).
@@ -27,7 +25,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via_edges = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label"
         )
@@ -40,4 +38,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = new
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -6,7 +6,7 @@ grouped aggregations, so training is a few small shuffles.
 
 Forecast: prices follow a weekly cycle around a slowly moving level.  The
 weekday profile of each series is the mean deviation of each weekday from its
-ISO week's mean over recent weeks; the level is the mean of the last week's
+ISO week's mean over all earlier weeks, recent ones weighing more; the level is the mean of the last week's
 deseasonalised daily means; the forecast is level + profile[weekday].
 
 Classifier: the probability that tomorrow's mean is lower is a smoothed rate of
@@ -29,7 +29,7 @@ from bowser.sources.tables import read_table
 SERIES = ["state", "fuel_type"]
 FORECAST_START = dt.date(2024, 12, 25)
 FORECAST_DAYS = 7
-PROFILE_WEEKS = 8
+HALF_LIFE_DAYS = 28  # a week this much older counts half as much for the weekday profile
 TRAIN_END = dt.date(2024, 10, 31)
 TEST_START = dt.date(2024, 11, 1)
 TEST_END = dt.date(2024, 12, 30)
@@ -55,14 +55,14 @@ def _weekday(c: str = "date"):
 def forecast_week(daily: DataFrame, start: dt.date = FORECAST_START, days: int = FORECAST_DAYS) -> DataFrame:
     """Forecast (state, fuel_type, date, forecast_price) for ``days`` days from ``start``, using days before it."""
     train = daily.where(F.col("date") < F.lit(start))
-    recent = train.where(F.col("date") >= F.lit(start - dt.timedelta(weeks=PROFILE_WEEKS)))
+    weight = F.pow(F.lit(0.5), F.date_diff(F.lit(start), "date") / HALF_LIFE_DAYS)
     week = F.date_trunc("week", "date")
-    wk_mean = recent.groupBy(*SERIES, week.alias("wk")).agg(F.avg("mean").alias("wk_mean"))
+    wk_mean = train.groupBy(*SERIES, week.alias("wk")).agg(F.avg("mean").alias("wk_mean"))
     profile = (
-        recent.withColumn("wk", week)
+        train.withColumn("wk", week)
         .join(wk_mean, SERIES + ["wk"])
         .groupBy(*SERIES, _weekday().alias("weekday"))
-        .agg(F.avg(F.col("mean") - F.col("wk_mean")).alias("effect"))
+        .agg((F.sum((F.col("mean") - F.col("wk_mean")) * weight) / F.sum(weight)).alias("effect"))
     )
     last_week = train.where(F.col("date") >= F.lit(start - dt.timedelta(days=7))).withColumn("weekday", _weekday())
     level = (

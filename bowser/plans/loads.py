@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bowser.functions.timefmt import parse_day_first
 from bowser.functions.values import clean_price
-from bowser.operators.keyed import SRC, KeyedTable, latest_per_key
+from bowser.operators.keyed import SRC, KeyedTable, latest_per_key, path_exists
 from bowser.operators.prices import current_prices as current_prices_of
 from bowser.operators.series import with_previous
 from bowser.plans.averages import snapshot_means
@@ -129,10 +130,9 @@ class FuelStore:
 
     def unloaded(self, docs: DataFrame) -> DataFrame:
         """Landed rows whose file has not been handled yet."""
-        try:
-            done = self.spark.read.schema("file_name STRING, batch STRING").parquet(self.loaded_files)
-        except Exception:  # no file recorded yet
+        if not path_exists(self.spark, self.loaded_files):
             return docs
+        done = self.spark.read.schema("file_name STRING, batch STRING").parquet(self.loaded_files)
         return docs.join(done.select("file_name"), "file_name", "left_anti")
 
     def price_history(self) -> DataFrame:
@@ -202,10 +202,13 @@ def daily_avg_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.averages.content().select("date", "fuel_type", "average_price")
 
 
-def ingest_batch(store: FuelStore, docs: DataFrame, batch: str) -> str:
+def ingest_batch(
+    store: FuelStore, docs: DataFrame, batch: str, follow_up: Callable[[DataFrame], None] | None = None
+) -> None:
     """Load one batch of landed rows: skip handled files, quarantine rejects, merge prices, record files.
 
-    Returns the folder holding the batch's parsed documents.
+    ``follow_up`` gets the accepted documents once their prices are merged.  Files
+    are recorded last, so that a batch stopped anywhere is handled again in full.
     """
     spark = store.spark
     pending = store.unloaded(docs)
@@ -213,8 +216,9 @@ def ingest_batch(store: FuelStore, docs: DataFrame, batch: str) -> str:
     parsed = _persisted_parse(spark, pending, parsed_dir)
     store.quarantine_rejects(parsed)
     store.load_prices(parsed.where("accepted"))
+    if follow_up:
+        follow_up(parsed.where("accepted"))
     store.record_loaded(parsed, batch)
-    return parsed_dir
 
 
 def landing_weeks(docs: DataFrame) -> list:

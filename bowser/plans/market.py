@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bowser.functions.text import KNOWN_FUELS
+from bowser.operators.joins import join_null_safe
 from bowser.operators.prices import current_prices as current_prices_of
 from bowser.operators.stations import canonical_stations, suburb_stations
 from bowser.plans.sqlparts import CURRENT_CTE, STATION_CTE
@@ -131,7 +132,7 @@ def cheapest_in_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations at the lowest current price of each fuel in their suburb, ties kept."""
     sc = _suburb_current(*_inputs(spark, tables_dir))
     lows = sc.groupBy("state", "suburb", "fuel_type").agg(F.min("price").alias("price"))
-    return sc.join(lows, ["state", "suburb", "fuel_type", "price"]).select(
+    return join_null_safe(sc, lows, ["state", "suburb", "fuel_type", "price"]).select(
         "state", "suburb", "fuel_type", "station_code", "price"
     )
 
@@ -165,7 +166,7 @@ def station_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's current price minus the median current price of its suburb for that fuel."""
     sc = _suburb_current(*_inputs(spark, tables_dir))
     medians = sc.groupBy("state", "suburb", "fuel_type").agg(F.median("price").alias("suburb_median"))
-    return sc.join(medians, ["state", "suburb", "fuel_type"]).select(
+    return join_null_safe(sc, medians, ["state", "suburb", "fuel_type"]).select(
         "station_code",
         "fuel_type",
         "state",
@@ -179,7 +180,8 @@ def station_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
 STATION_PREMIUM_SQL = f"""WITH {SUBURB_CURRENT_CTE},
 m AS (SELECT state, suburb, fuel_type, median(price) AS suburb_median FROM sc GROUP BY ALL)
 SELECT station_code, fuel_type, state, suburb, price, suburb_median, price - suburb_median AS premium
-FROM sc JOIN m USING (state, suburb, fuel_type)"""
+FROM sc JOIN (SELECT state AS s, suburb AS b, fuel_type AS f, suburb_median FROM m)
+  ON s IS NOT DISTINCT FROM state AND b = suburb AND f = fuel_type"""
 
 
 def suburb_station_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +197,7 @@ def suburb_station_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
         "price_rank",
         F.dense_rank().over(Window.partitionBy("state", "suburb", "fuel_type").orderBy("price")).cast("int"),
     )
-    return sc.join(ranks, ["state", "suburb", "fuel_type", "price"]).select(
+    return join_null_safe(sc, ranks, ["state", "suburb", "fuel_type", "price"]).select(
         "state", "suburb", "fuel_type", "station_code", "price", "price_rank"
     )
 
@@ -212,7 +214,7 @@ def fuel_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     sc = _suburb_current(prices, station)
     sizes = suburb_stations(station).groupBy("state", "suburb").agg(F.count(F.lit(1)).alias("n_codes"))
     counts = sc.groupBy("state", "suburb", "fuel_type").agg(F.count(F.lit(1)).alias("n_stations"))
-    return counts.join(sizes, ["state", "suburb"]).select(
+    return join_null_safe(counts, sizes, ["state", "suburb"]).select(
         "state", "suburb", "fuel_type", "n_stations", (F.col("n_stations") / F.col("n_codes")).alias("share")
     )
 
@@ -220,7 +222,7 @@ def fuel_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
 FUEL_AVAILABILITY_SQL = f"""WITH {SUBURB_CURRENT_CTE},
 z AS (SELECT state, suburb, count(*) AS n_codes FROM st WHERE suburb IS NOT NULL GROUP BY ALL)
 SELECT state, suburb, fuel_type, count(*) AS n_stations, count(*) / any_value(n_codes) AS share
-FROM sc JOIN z USING (state, suburb) GROUP BY ALL"""
+FROM sc JOIN (SELECT state AS s, suburb AS b, n_codes FROM z) ON s IS NOT DISTINCT FROM state AND b = suburb GROUP BY ALL"""
 
 
 # --- state reports --------------------------------------------------------------------------
@@ -251,7 +253,7 @@ def brand_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_stations"), F.avg("price").alias("mean_price")
     )
     by_state = cur.groupBy("state", "fuel_type").agg(F.avg("price").alias("state_mean"))
-    return by_brand.join(by_state, ["state", "fuel_type"]).select(
+    return join_null_safe(by_brand, by_state, ["state", "fuel_type"]).select(
         "state", "fuel_type", "brand", "n_stations", "mean_price", (F.col("mean_price") - F.col("state_mean")).alias("gap")
     )
 
@@ -260,7 +262,8 @@ BRAND_PRICE_COMPARISON_SQL = f"""WITH {STATE_CURRENT_CTE},
 s AS (SELECT state, fuel_type, avg(price) AS state_mean FROM sc GROUP BY ALL)
 SELECT state, fuel_type, brand, count(*) AS n_stations, avg(price) AS mean_price,
        avg(price) - any_value(state_mean) AS gap
-FROM sc JOIN s USING (state, fuel_type) GROUP BY state, fuel_type, brand"""
+FROM sc JOIN (SELECT state AS s, fuel_type AS f, state_mean FROM s) ON s IS NOT DISTINCT FROM state AND f = fuel_type
+GROUP BY state, fuel_type, brand"""
 
 
 def approx_area_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

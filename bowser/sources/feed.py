@@ -23,13 +23,14 @@ from bowser.functions.values import to_double, to_whole_number
 # Every leaf is text: quoted and unquoted numbers both survive, and are typed later.
 # A `location` that is not an object (some feeds send a string) reads as NULL, and
 # Spark's partial results keep the rest of the document.
-DOCUMENT_SCHEMA = (
-    "stations ARRAY<STRUCT<code: STRING, brand: STRING, name: STRING, address: STRING, "
-    "state: STRING, location: STRUCT<latitude: STRING, longitude: STRING>>>, "
-    "prices ARRAY<STRUCT<stationcode: STRING, state: STRING, fueltype: STRING, price: STRING, "
-    "lastupdated: STRING>>, "
-    "_corrupt_record STRING"
-)
+ELEMENTS = {
+    "stations": (
+        "STRUCT<code: STRING, brand: STRING, name: STRING, address: STRING, state: STRING, "
+        "location: STRUCT<latitude: STRING, longitude: STRING>>"
+    ),
+    "prices": "STRUCT<stationcode: STRING, state: STRING, fueltype: STRING, price: STRING, lastupdated: STRING>",
+}
+DOCUMENT_SCHEMA = ", ".join(f"{array} ARRAY<{element}>" for array, element in ELEMENTS.items())
 
 # `landing/<feed>/<yyyy/MM/dd>/prices_<yyyyMMddTHHmmss>_<feed>_<seq>.json`
 FEED_PATTERN = r"landing/([^/]+)/"
@@ -48,6 +49,15 @@ def fetched_at_of(file_name: Column) -> Column:
     return F.when(stamp != "", utc_instant_to_wall_clock(instant))
 
 
+def _elements(array: str) -> Column:
+    """An array's objects.  An element that is no object makes ``from_json`` lose the whole array; then the
+    array is read as texts, and only that element becomes NULL."""
+    texts = F.from_json("body", f"{array} ARRAY<STRING>")[array]
+    return F.coalesce(
+        F.col("j")[array], F.transform(texts, lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, ELEMENTS[array])))
+    )
+
+
 def _typed_station(s: Column) -> Column:
     loc = s["location"]
     return F.struct(
@@ -63,12 +73,12 @@ def _typed_station(s: Column) -> Column:
 
 
 def _typed_price(p: Column) -> Column:
-    number = p["price"].try_cast("double")
+    number = to_double(p["price"])
     return F.struct(
         to_whole_number(p["stationcode"]).alias("station_code"),
         p["state"].alias("state"),
         p["fueltype"].alias("fuel_type"),
-        F.when(~F.isnan(number), number).alias("price"),
+        number.alias("price"),
         p["price"].alias("price_text"),
         (p["price"].isNull() | number.isNotNull()).alias("price_ok"),
         p["lastupdated"].alias("last_updated"),
@@ -90,29 +100,32 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     no price key (code, time text, fuel) or station key (code, lat, lon)
     repeats within the document.
     """
-    j = F.from_json(F.col("body"), DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    j = F.from_json("body", DOCUMENT_SCHEMA)
     parsed_doc = docs.select(
         "file_name",
         "landed_at",
         F.col("body"),
         j.alias("j"),
     )
-    complete = F.when(
-        F.col("j._corrupt_record").isNull(), F.col("j").isNotNull()
-    ).otherwise(F.json_object_keys(F.col("body")).isNotNull())
+    # One object and nothing after it: within brackets it is an array of one element.
+    complete = F.coalesce(
+        F.ltrim("body").startswith("{")
+        & (F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1),
+        F.lit(False),
+    )
     out = parsed_doc.select(
         "file_name",
         "landed_at",
         feed_of(F.col("file_name")).alias("feed"),
         fetched_at_of(F.col("file_name")).alias("fetched_at"),
         complete.alias("parsed"),
-        F.when(complete, F.col("j.stations")).alias("raw_stations"),
-        F.when(complete, F.col("j.prices")).alias("raw_prices"),
+        F.when(complete, _elements("stations")).alias("raw_stations"),
+        F.when(complete, _elements("prices")).alias("raw_prices"),
     )
     out = out.select(
         "*",
-        F.transform("raw_stations", _typed_station).alias("stations"),
-        F.transform("raw_prices", _typed_price).alias("prices"),
+        F.transform("raw_stations", lambda s: F.when(s.isNotNull(), _typed_station(s))).alias("stations"),
+        F.transform("raw_prices", lambda p: F.when(p.isNotNull(), _typed_price(p))).alias("prices"),
     ).drop("raw_stations", "raw_prices")
     has_stations = F.col("stations").isNotNull()
     has_prices = F.col("prices").isNotNull()

@@ -14,14 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bowser.operators.keyed import _remove
+from bowser.operators.keyed import finish_replacement, path_exists, replace_rows
 from bowser.sources.feed import feed_of, parse_documents
 from bowser.streaming.ingest import landed_stream
 
 HEALTH_SCHEMA = "feed STRING, hour_start TIMESTAMP_NTZ, n_files BIGINT, n_rejected BIGINT, max_lag_seconds BIGINT"
 
 
-def health_updates(landed: DataFrame, delay: str = "6 hours") -> DataFrame:
+def health_updates(landed: DataFrame) -> DataFrame:
     """Streaming hourly aggregates per feed: files, rejected files, worst landing delay."""
     parsed = parse_documents(landed).select(
         "file_name",
@@ -30,13 +30,12 @@ def health_updates(landed: DataFrame, delay: str = "6 hours") -> DataFrame:
         F.expr("timestampdiff(SECOND, fetched_at, landed_at)").alias("lag_seconds"),
         F.col("reason").isNotNull().alias("rejected"),
     )
-    # Wall-clock landing time as an instant read in UTC: watermarks need TIMESTAMP, and hourly
+    # Wall-clock landing time as an instant read in UTC: time windows need TIMESTAMP, and hourly
     # windows then align with wall-clock hours whatever the session time zone.
     event = F.timestamp_micros(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', landed_at)"))
     unique = (
         parsed.withColumn("event_time", event)
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["file_name"])
+        .dropDuplicates(["file_name"])  # a file counts however late it is listed again
     )
     hour_start = F.expr("timestampadd(MICROSECOND, unix_micros(w.start), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
     return unique.groupBy("feed", F.window("event_time", "1 hour").alias("w")).agg(
@@ -56,21 +55,12 @@ class FeedHealthStream:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def read(self) -> DataFrame:
+        finish_replacement(self.spark, self.table)
         return self.spark.read.schema(HEALTH_SCHEMA).parquet(self.table)
 
     def _upsert(self, batch: DataFrame, epoch: int) -> None:
-        import uuid
-
-        try:
-            old = self.read()
-            old.limit(1).collect()
-        except Exception:  # first batch: no table yet
-            old = self.spark.createDataFrame([], HEALTH_SCHEMA)
-        merged = old.join(batch, ["feed", "hour_start"], "left_anti").unionByName(batch)
-        staged = os.path.join(self.staging, f"health-{uuid.uuid4().hex[:12]}")
-        merged.write.parquet(staged)
-        self.spark.read.schema(HEALTH_SCHEMA).parquet(staged).write.mode("overwrite").parquet(self.table)
-        _remove(self.spark, staged)
+        old = self.read() if path_exists(self.spark, self.table) else self.spark.createDataFrame([], HEALTH_SCHEMA)
+        replace_rows(old.join(batch, ["feed", "hour_start"], "left_anti").unionByName(batch), self.table)
 
     def run(self, landing_dir: str, files_per_batch: int = 1) -> None:
         query = (
