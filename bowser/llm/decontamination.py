@@ -113,7 +113,7 @@ def benchmark_hits(
 
     # Equal texts have equal hits, so a block's hits are kept and joined back per text.
     ensure_checkpoint_dir(spark)
-    key = free_name(docs, "text_digest")
+    key, found_key, found_all = (free_name(docs, x) for x in ("text_digest", "found_digest", "found_all"))
     keyed = docs.withColumn(found_col, _finder(spark, [], window)(text)).withColumn(key, F.sha2(text, 256))
     by_block = None
     for block in range(blocks):
@@ -125,12 +125,12 @@ def benchmark_hits(
     merged = by_block.groupBy("digest").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("f.hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("f.items")))).alias("items"),
-    ).select("digest", F.struct("hits", "items").alias("all"))
-    old = F.col(found_col)
-    joined = keyed.join(merged, F.col(key) == F.col("digest"), "left").withColumn(
+    ).select(F.col("digest").alias(found_key), F.struct("hits", "items").alias(found_all))
+    old, new = F.col(found_col), F.col(found_all)
+    joined = keyed.join(merged, F.col(key) == F.col(found_key), "left").withColumn(
         found_col,
-        F.struct(old["n_words"].alias("n_words"), F.coalesce("all.hits", old["hits"]).alias("hits"),
-                 F.coalesce("all.items", old["items"]).alias("items")),
+        F.struct(old["n_words"].alias("n_words"), F.coalesce(new["hits"], old["hits"]).alias("hits"),
+                 F.coalesce(new["items"], old["items"]).alias("items")),
     )
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], found_col)
 
