@@ -9,6 +9,7 @@ that filter on any of them skip most files.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -91,8 +92,9 @@ def hilbert_shards(
     ordinals = [_ordinal(docs, c) for c in dimensions]
     share = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = docs.agg(*[F.percentile_approx(o, share, 10_000) for o in ordinals]).first()
+    # A frequent value takes the bins of all quantiles it fills, so few values still spread over the whole grid.
     bins = [
-        reduce(lambda a, b: a + b, [F.coalesce((o > c).cast("int"), F.lit(0)) for c in sorted(set(cut or []))], F.lit(0))
+        reduce(lambda a, b: a + b, [F.when(o > c, n).otherwise(0) for c, n in Counter(cut or []).items()], F.lit(0))
         for o, cut in zip(ordinals, cuts)
     ]
     cell = reduce(lambda a, b: a * (1 << bits) + b, bins, F.lit(0))
