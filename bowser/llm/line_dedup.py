@@ -49,7 +49,7 @@ def dropped_lines(
     shared = (
         firsts.groupBy("h", "h2").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs).select("h", "h2", "keeper")
-    )
+    ).checkpoint()  # so that the join can split a line found everywhere
     words = (
         records.join(shared, ["h", "h2"]).where("doc_id <> keeper")
         .groupBy("doc_id", F.shiftright("pos", 6).alias("word"))
