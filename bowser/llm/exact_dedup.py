@@ -46,11 +46,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.xxhash64(F.substring("body", 1, PREFIX_CHARS)).alias("prefix"),
     ).checkpoint()
 
-    same_size = sized.groupBy("size").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("size")
+    # By length, and within a length by prefix hash.  Written, so that the join can split a hot group.
     same_start = (
-        sized.join(same_size, "size", "left_semi").groupBy("size", "prefix").agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("size", "prefix")
-    )
+        sized.groupBy("size", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("size", "prefix")
+    ).checkpoint()
     suspects = sized.join(same_start, ["size", "prefix"], "left_semi").select("doc_id").distinct().checkpoint()
     if suspects.count() <= BROADCAST_IDS:
         suspects = F.broadcast(suspects)
@@ -64,7 +63,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         whole.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("group_size"), F.min(F.struct(-F.col("chars"), F.col("doc_id"))).alias("best"))
         .where("group_size > 1").select("digest", "group_size", F.col("best.doc_id").alias("keep_id"))
-    )
+    ).checkpoint()
     copies = whole.join(groups, "digest").groupBy("doc_id").agg(
         F.max(F.struct("group_size", "keep_id")).alias("g")
     ).select("doc_id", "g.keep_id", "g.group_size")
