@@ -1,6 +1,6 @@
 """Hourly feed health from the stream of landed files.
 
-Landed rows are de-duplicated by file name within the watermark, tagged as
+Landed rows are de-duplicated by file name, whatever their age, tagged as
 structurally rejected or not, and counted per feed and landing hour with an
 event-time window.  The running aggregates are upserted per (feed, hour) into a
 table after each micro-batch, so the table always holds every hour seen so far
