@@ -9,10 +9,19 @@ never shuffled.  Flattening reports explode first and de-duplicate on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bowser.sources.feed import document_prices, document_stations, feed_of, fetched_at_of, parse_documents
+from bowser.session import ensure_checkpoint_dir
+from bowser.sources.feed import (
+    ELEMENTS,
+    complete_object,
+    document_prices,
+    document_stations,
+    feed_of,
+    fetched_at_of,
+    parse_documents,
+)
 from bowser.sources.tables import read_table
 
 LATE_AFTER_HOURS = 24
@@ -192,3 +201,47 @@ def late_prices(spark: SparkSession, tables_dir: str, hours: int = LATE_AFTER_HO
     return rows.withColumn("lag_hours", lag_h).where(F.col("lag_hours") > hours).select(
         "file_name", "station_code", "fuel_type", "last_updated", "lag_hours"
     )
+
+
+def _json_type(value: str) -> Column:
+    """The JSON type of a variant: object, array, string, boolean, null or number."""
+    name = F.lower(F.regexp_extract(F.schema_of_variant(value), r"^\w+", 0))
+    return F.when(name == "void", "null").when(name.isin("object", "array", "string", "boolean"), name).otherwise("number")
+
+
+def feed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the documents' stations and prices carry: its JSON types, how often and when each was seen.
+
+    Feeds send few different shapes of objects.  Objects are counted by shape
+    first, and only one sample of each shape is taken apart, level by level.
+    """
+    ensure_checkpoint_dir(spark)
+    docs = read_table(spark, tables_dir, "feed_docs")
+    copies = docs.groupBy("file_name").agg(F.count(F.lit(1)).alias("copies"))
+    body = docs.where(complete_object("body")).select("file_name", F.try_parse_json("body").alias("body"))
+    arrays = [
+        F.struct(F.lit(a).alias("section"), F.try_variant_get("body", f"$.{a}", "array<variant>").alias("items")) for a in ELEMENTS
+    ]
+    items = body.select("file_name", F.inline(F.array(*arrays))).select("file_name", "section", F.explode("items").alias("item"))
+    shaped = items.where(_json_type("item") == "object").withColumn("shape", F.schema_of_variant("item"))
+    per_doc = shaped.groupBy("file_name", "section", "shape").agg(F.count(F.lit(1)).alias("n"), F.any_value("item").alias("value"))
+    seen = ["n", "first_seen", "last_seen"]
+    fetched = fetched_at_of(F.col("file_name"))
+    level = per_doc.join(copies, "file_name").groupBy(feed_of(F.col("file_name")).alias("feed"), "section", "shape").agg(
+        F.sum(F.expr("n div copies")).alias("n"), F.min(fetched).alias("first_seen"), F.max(fetched).alias("last_seen"),
+        F.any_value("value").alias("value"),
+    ).select("feed", "section", F.lit("").alias("parent"), *seen, "value").checkpoint()
+    fields = None
+    while fields is None or not level.isEmpty():
+        members = level.withColumnRenamed("value", "whole").lateralJoin(spark.tvf.variant_explode(F.col("whole").outer()))
+        members = members.select(
+            "feed", "section", F.concat("parent", "key").alias("field"), _json_type("value").alias("json_type"), *seen, "value"
+        )
+        found = members.drop("value")
+        fields = found if fields is None else fields.unionByName(found)
+        level = members.where(F.col("json_type") == "object").select(
+            "feed", "section", F.concat("field", F.lit(".")).alias("parent"), *seen, "value"
+        )
+    return fields.groupBy("feed", "section", "field", "json_type").agg(
+        F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )

@@ -22,19 +22,19 @@ import uuid
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bowser.functions.timefmt import parse_day_first
 from bowser.functions.values import clean_price
-from bowser.operators.keyed import SRC, KeyedTable, latest_per_key, path_exists
+from bowser.operators.keyed import SRC, KeyedTable, key_match, latest_per_key, path_exists, replace_rows
 from bowser.operators.prices import current_prices as current_prices_of
 from bowser.operators.series import with_previous
 from bowser.plans.averages import snapshot_means
 from bowser.plans.runlog import append_run_events
 from bowser.session import new_work_dir
 from bowser.sources.feed import document_prices, document_stations, parse_documents
-from bowser.sources.tables import TABLE_SCHEMAS, read_table
+from bowser.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 PRICE_SCHEMA = "station_code BIGINT, last_updated STRING, fuel_type STRING, price DOUBLE, state STRING, date DATE"
 PRICE_KEYS = ["station_code", "last_updated", "fuel_type"]
@@ -93,13 +93,13 @@ class FuelStore:
         self.staging = os.path.join(root, "_staging")
 
     def initialize(self, tables_dir: str, tables: tuple[str, ...] = ("fuel_prices", "station", "average_fuel_prices")) -> None:
-        """Start from the stored tables in ``tables_dir``."""
-        if "fuel_prices" in tables:
-            self.prices.create(stored_prices_with_date(read_table(self.spark, tables_dir, "fuel_prices")))
-        if "station" in tables:
-            self.station.create(read_table(self.spark, tables_dir, "station"))
-        if "average_fuel_prices" in tables:
-            self.averages.create(read_table(self.spark, tables_dir, "average_fuel_prices"))
+        """Start from the stored tables in ``tables_dir``; one that does not exist yet starts empty."""
+        for name, table in (("fuel_prices", self.prices), ("station", self.station), ("average_fuel_prices", self.averages)):
+            if name in tables and path_exists(self.spark, table_path(tables_dir, name)):
+                rows = read_table(self.spark, tables_dir, name)
+                table.create(stored_prices_with_date(rows) if table is self.prices else rows)
+            elif name in tables:
+                table.ensure()
         if "run_logs" in tables:
             read_table(self.spark, tables_dir, "run_logs").write.parquet(self.run_log)
 
@@ -122,6 +122,15 @@ class FuelStore:
         rows = document_average_rows(accepted)
         self.averages.merge(latest_per_key(rows, AVERAGE_KEYS, ["average_price"]), self.staging)
 
+    def refresh_averages(self, accepted: DataFrame) -> None:
+        """Recompute the average of every day and fuel in ``accepted`` from the whole price history."""
+        touched = document_price_rows(accepted).select(*AVERAGE_KEYS).distinct().alias("t")
+        means = self.prices.content().groupBy(*AVERAGE_KEYS).agg(F.avg("price").alias("average_price")).alias("m")
+        stored = self.averages.read()
+        untouched = stored.alias("s").join(touched, key_match(AVERAGE_KEYS, "s", "t"), "left_anti")
+        fresh = touched.join(means, key_match(AVERAGE_KEYS, "t", "m"), "left").select("t.*", "m.average_price")
+        replace_rows(untouched.unionByName(fresh, allowMissingColumns=True).select(*stored.columns), self.averages.path)
+
     def record_loaded(self, parsed: DataFrame, batch: str) -> None:
         """Remember which files were handled (loaded or quarantined), after the batch committed."""
         parsed.select("file_name", F.lit(batch).alias("batch")).dropDuplicates(["file_name"]).write.mode(
@@ -202,6 +211,51 @@ def daily_avg_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.averages.content().select("date", "fuel_type", "average_price")
 
 
+def daily_avg_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored daily averages after loading all documents, recomputed from the whole history where one touched them.
+
+    A few late prices thus never replace a full day's mean, as they do in ``daily_avg_upsert``.
+    """
+    store = FuelStore(spark, new_work_dir(spark, "average-refresh"))
+    store.initialize(tables_dir, ("fuel_prices", "average_fuel_prices"))
+    parsed = _persisted_parse(spark, read_table(spark, tables_dir, "feed_docs"), os.path.join(store.root, "_parsed"))
+    store.load_prices(parsed.where("accepted"))
+    store.refresh_averages(parsed.where("accepted"))
+    return store.averages.content().select("date", "fuel_type", "average_price")
+
+
+def price_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price recorded for each key, in ``_src`` order: the stored one (NULL), then those of accepted documents."""
+    stored = stored_prices_with_date(read_table(spark, tables_dir, "fuel_prices"))
+    accepted = parse_documents(read_table(spark, tables_dir, "feed_docs")).where("accepted")
+    return document_price_rows(accepted).unionByName(stored, allowMissingColumns=True)
+
+
+def prices_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history as loading all documents leaves it, without writing the table."""
+    return latest_per_key(price_versions(spark, tables_dir), PRICE_KEYS, ["price", "state"]).select(*PRICE_COLUMNS)
+
+
+def price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded prices that a later document changed, with the first and the last price.
+
+    A document carries a key once at most, so the versions of one key stay few.
+    Copies of a document follow one another with equal prices and revise nothing.
+    """
+    in_order = Window.partitionBy(*PRICE_KEYS).orderBy(SRC)
+    before = F.lag(F.struct("price")).over(in_order)
+    versions = price_versions(spark, tables_dir).withColumn("before", before).withColumn(
+        "revised", F.col("before").isNotNull() & ~F.col("price").eqNullSafe(F.col("before.price"))
+    )
+    version = F.struct(SRC, "price")
+    return versions.groupBy(*PRICE_KEYS).agg(
+        F.count_if("revised").alias("n_revisions"),
+        F.min(version)["price"].alias("first_price"),
+        F.max(version)["price"].alias("last_price"),
+        F.max(F.when(F.col("revised"), F.col(SRC)))["fetched_at"].alias("last_revised_at"),
+    ).where(F.col("n_revisions") > 0)
+
+
 def ingest_batch(
     store: FuelStore, docs: DataFrame, batch: str, follow_up: Callable[[DataFrame], None] | None = None
 ) -> None:
@@ -365,8 +419,6 @@ def station_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_doc = per_doc.withColumn("version", F.struct(*detail)).withColumn("day", F.to_date("fetched_at"))
     flagged = with_previous(per_doc, ["station_code"], ["fetched_at", "file_name"], "day", ["version"])
     starts = flagged.where(F.col("prev_version").isNull() | ~F.col("version").eqNullSafe(F.col("prev_version")))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("station_code").orderBy("fetched_at", "file_name")
     return starts.select(
         "station_code",

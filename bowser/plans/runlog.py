@@ -8,22 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bowser.operators.keyed import path_exists
+from bowser.operators.series import numbered
 from bowser.session import new_work_dir
-from bowser.sources.tables import TABLE_SCHEMAS, read_table
+from bowser.sources.feed import distinct_documents, parse_documents
+from bowser.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 FILTER_NAME = "fuel_ingest_f000"
 NEW_JOB = "fuel_snapshot_load"
 RUN_CLOCK = "2025-02-01 00:00:00"
+LOAD_PREFIX = "fuel_ingest_"  # followed by the feed: the job that loads its documents
 START_CONFIG = '{"source": "feed_docs"}'
 
 
-def config_json(spark: SparkSession, config: dict[str, str]) -> str:
-    """A run's configuration as JSON object text, as stored in the ``config`` column."""
-    row = spark.createDataFrame([tuple(config.values())], ", ".join(f"`{k}` STRING" for k in config))
-    return row.select(F.to_json(F.struct(*[F.col(f"`{k}`") for k in config]))).first()[0]
+def config_json(*settings: str) -> Column:
+    """A run's configuration as JSON object text, from the columns named like its settings."""
+    return F.to_json(F.struct(*settings))
 
 
 def filter_runs(run_logs: DataFrame, name: str) -> DataFrame:
@@ -169,3 +172,41 @@ WITH names AS (SELECT DISTINCT pipeline_name FROM run_logs UNION SELECT '{NEW_JO
 SELECT n.pipeline_name, CAST(coalesce(max(r.run_id), 0) + 1 AS INTEGER) AS run_id,
        TIMESTAMP '{RUN_CLOCK}' AS timestamp, 'start' AS status, '{START_CONFIG}' AS config, CAST(NULL AS VARCHAR) AS logs
 FROM names n LEFT JOIN run_logs r USING (pipeline_name) GROUP BY n.pipeline_name"""
+
+
+def document_runs(parsed: DataFrame, run_logs: DataFrame) -> DataFrame:
+    """Two run events per parsed document: its start, and its success or failure with the reason.
+
+    Each feed has a job of its own, whose runs go on from its highest run id in document order.
+    """
+    docs = distinct_documents(parsed.select("file_name", "landed_at", "feed", "fetched_at", "accepted", "load_reason"))
+    docs = docs.withColumn("day", F.to_date("fetched_at")).withColumn("pipeline_name", F.concat(F.lit(LOAD_PREFIX), "feed"))
+    runs = numbered(docs, ["pipeline_name"], ["fetched_at", "file_name"], "day", "number")
+    highest = run_logs.groupBy("pipeline_name").agg(F.max("run_id").alias("highest"))
+    ended = F.when(F.col("accepted"), "success").otherwise("fail")
+    return runs.join(highest, "pipeline_name", "left").select(
+        "pipeline_name",
+        (F.coalesce("highest", F.lit(0)) + F.col("number")).cast("int").alias("run_id"),
+        F.col("landed_at").alias("timestamp"),
+        F.explode(F.array(F.lit("start"), ended)).alias("status"),
+        config_json("feed", "file_name").alias("config"),
+        "load_reason",
+    ).withColumn("logs", F.when(F.col("status") == "fail", F.col("load_reason"))).drop("load_reason")
+
+
+def load_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record the load of every landed document in the run log, and return the rows appended to it.
+
+    The log is a copy of the stored one, or a new one where none exists yet.
+    """
+    schema, work = TABLE_SCHEMAS["run_logs"], new_work_dir(spark, "load-run-log")
+    log_path, staged_path = os.path.join(work, "run_logs"), os.path.join(work, "events")
+    known = path_exists(spark, table_path(tables_dir, "run_logs"))
+    log = read_table(spark, tables_dir, "run_logs") if known else spark.createDataFrame([], schema)
+    log.write.parquet(log_path)
+    # Written before the append: the run ids depend on the log as it was.
+    parsed = parse_documents(read_table(spark, tables_dir, "feed_docs"))
+    document_runs(parsed, spark.read.schema(schema).parquet(log_path)).write.parquet(staged_path)
+    events = spark.read.schema(schema).parquet(staged_path)
+    append_run_events(spark, events, log_path)
+    return events

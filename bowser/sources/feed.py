@@ -86,6 +86,12 @@ def _typed_price(p: Column) -> Column:
     )
 
 
+def complete_object(body: str) -> Column:
+    """Whether a text is one JSON object and nothing after it: within brackets it is an array of one element."""
+    in_brackets = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    return F.coalesce(F.ltrim(body).startswith("{") & (F.json_array_length(in_brackets) == 1), F.lit(False))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """One row per landed row with the structural verdict and typed arrays.
 
@@ -107,12 +113,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.col("body"),
         j.alias("j"),
     )
-    # One object and nothing after it: within brackets it is an array of one element.
-    complete = F.coalesce(
-        F.ltrim("body").startswith("{")
-        & (F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1),
-        F.lit(False),
-    )
+    complete = complete_object("body")
     out = parsed_doc.select(
         "file_name",
         "landed_at",

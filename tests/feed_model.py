@@ -291,3 +291,103 @@ def station_history(tables_dir):
             stop = stretches[i + 1][0] if i + 1 < len(stretches) else None
             out.append((code, i + 1, *version, start, stop))
     return out
+
+
+def price_versions(tables_dir):
+    """Per price key, the (price, fetch time) pairs recorded for it in order; a stored price has no fetch time."""
+    versions = {}
+    for code, lu, fuel, price in stored(tables_dir, "fuel_prices", ["station_code", "last_updated", "fuel_type", "price"]):
+        versions[(code, lu, fuel)] = [(None if price is None or math.isnan(price) else price, None)]
+    for doc in filter(accepted, load_docs(tables_dir)):
+        for p in doc["obj"]["prices"]:
+            key = (whole(p.get("stationcode")), p.get("lastupdated"), p.get("fueltype"))
+            versions.setdefault(key, []).append((price_value(p.get("price")), doc["fetched_at"]))
+    return versions
+
+
+def price_revisions(tables_dir):
+    out = []
+    for key, found in price_versions(tables_dir).items():
+        revised = [at for (before, _), (price, at) in zip(found, found[1:]) if price != before]
+        if revised:
+            out.append((*key, len(revised), found[0][0], found[-1][0], revised[-1]))
+    return out
+
+
+def refreshed_averages(tables_dir):
+    table = {(d, f): avg for d, f, avg in stored(tables_dir, "average_fuel_prices", ["date", "fuel_type", "average_price"])}
+    days = {}
+    for (_, lu, fuel), found in price_versions(tables_dir).items():
+        time = parse_time(lu)
+        if time:
+            touched, prices = days.setdefault((time.date(), fuel), [False, []])
+            days[time.date(), fuel][0] = touched or found[-1][1] is not None
+            prices += [found[-1][0]] * (found[-1][0] is not None)
+    for key, (touched, prices) in days.items():
+        if touched:
+            table[key] = math.fsum(prices) / len(prices) if prices else None
+    return [(*key, avg) for key, avg in table.items()]
+
+
+def load_runs(tables_dir):
+    """(job, run id, time, status, config) of the two events of every document's load."""
+    last = {}
+    for name, run in stored(tables_dir, "run_logs", ["pipeline_name", "run_id"]):
+        last[name] = max(run, last.get(name, 0))
+    out = []
+    for doc in load_docs(tables_dir):
+        feed = doc["file_name"].split("/")[1]
+        name = f"fuel_ingest_{feed}"
+        last[name] = last.get(name, 0) + 1
+        config = json.dumps({"feed": feed, "file_name": doc["file_name"]}, separators=(",", ":"))
+        for status in ("start", "success" if accepted(doc) else "fail"):
+            out.append((name, last[name], doc["landed_at"], status, config))
+    return out
+
+
+JSON_TYPES = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+
+
+def field_inventory(tables_dir):
+    seen = {}
+
+    def visit(feed, section, at, members, parent=""):
+        for name, value in members.items():
+            seen.setdefault((feed, section, parent + name, JSON_TYPES[type(value)]), []).append(at)
+            if isinstance(value, dict):
+                visit(feed, section, at, value, f"{parent}{name}.")
+
+    for doc in load_docs(tables_dir):
+        for section in ("stations", "prices"):
+            items = doc["obj"].get(section) if isinstance(doc["obj"], dict) else None
+            for item in items if isinstance(items, list) else []:
+                if isinstance(item, dict):
+                    visit(doc["file_name"].split("/")[1], section, doc["fetched_at"], item)
+    return [(*key, len(times), min(times), max(times)) for key, times in seen.items()]
+
+
+def answers_at_time(tables_dir):
+    """Per lookup, the stations in its radius with the lowest price in force when it was asked, by trying them all."""
+    places = {}
+    for code, lat, lon in sorted(stored(tables_dir, "station", ["station_code", "lat", "lon"])):
+        places.setdefault(code, (lat, lon))
+    series = {}
+    for (code, lu, fuel), found in price_versions(tables_dir).items():
+        time, price = parse_time(lu), found[-1][0]
+        if time and price is not None and code in places:
+            series.setdefault(fuel, {}).setdefault(code, []).append((time, price))
+    out = []
+    columns = ["request_id", "requested_at", "lat", "lon", "radius_km", "upper(trim(fuel_type))"]
+    for request, asked, lat, lon, radius, fuel in {r[0]: r for r in stored(tables_dir, "price_requests", columns)}.values():
+        if lat is None or lon is None or not radius or radius <= 0:
+            continue
+        near = []
+        for code, prices in series.get(fuel, {}).items():
+            a, b = math.radians(lat), math.radians(places[code][0])
+            half = math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(places[code][1] - lon) / 2) ** 2
+            km = 2 * 6371.0 * math.asin(min(1.0, math.sqrt(half)))
+            known = max((p for p in prices if p[0] <= asked), default=None)
+            if km <= radius and known:
+                near.append((request, code, known[1], known[0], km))
+        out += [row for row in near if row[2] == min(r[2] for r in near)]
+    return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bowser.functions.timefmt import parse_day_first
 from bowser.operators.prices import current_prices
-from bowser.plans import averages, feeds, insight, loads
+from bowser.plans import averages, feeds, insight, loads, requests, runlog
 from bowser.sources.tables import read_table
 from tests import feed_model
 from tests.oracle import assert_same_rows
@@ -81,3 +81,30 @@ def test_strict_append_adds_new_rows_or_fails_unchanged(spark, sf_small, sf_mid)
     assert in_2025 == appended.count() - stored
     with pytest.raises(ValueError, match="repeated_keys"):
         loads.table_append(spark, sf_mid)
+
+
+def test_price_revisions(spark, tables_dir):
+    cols = ["station_code", "last_updated", "fuel_type", "n_revisions", "first_price", "last_price", "last_revised_at"]
+    assert_same_rows(loads.price_revisions(spark, tables_dir), _frame(feed_model.price_revisions(tables_dir), cols))
+
+
+def test_daily_avg_refresh(spark, tables_dir):
+    cols = ["date", "fuel_type", "average_price"]
+    assert_same_rows(loads.daily_avg_refresh(spark, tables_dir), _frame(feed_model.refreshed_averages(tables_dir), cols))
+
+
+def test_load_run_log(spark, tables_dir):
+    cols = ["pipeline_name", "run_id", "timestamp", "status", "config"]
+    events = runlog.load_run_log(spark, tables_dir)
+    assert_same_rows(events.select(*cols), _frame(feed_model.load_runs(tables_dir), cols))
+    assert events.where("(status = 'fail') != (logs IS NOT NULL)").isEmpty()
+
+
+def test_feed_field_inventory(spark, tables_dir):
+    cols = ["feed", "section", "field", "json_type", "n", "first_seen", "last_seen"]
+    assert_same_rows(feeds.feed_field_inventory(spark, tables_dir), _frame(feed_model.field_inventory(tables_dir), cols))
+
+
+def test_request_answers_at_time(spark, tables_dir):
+    cols = ["request_id", "station_code", "price", "obs_time", "distance_km"]
+    assert_same_rows(requests.request_answers_at_time(spark, tables_dir), _frame(feed_model.answers_at_time(tables_dir), cols))
