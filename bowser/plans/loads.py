@@ -32,7 +32,7 @@ from bowser.operators.prices import current_prices as current_prices_of
 from bowser.operators.series import with_previous
 from bowser.plans.averages import snapshot_means
 from bowser.plans.runlog import append_run_events
-from bowser.session import new_work_dir
+from bowser.session import new_work_dir, written_once
 from bowser.sources.feed import document_prices, document_stations, parse_documents
 from bowser.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
@@ -416,6 +416,7 @@ def station_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_doc = rows.groupBy("station_code", "file_name", "fetched_at").agg(
         F.max(F.struct("pos", *detail)).alias("v")
     ).select("station_code", "file_name", "fetched_at", *[F.col(f"v.{c}").alias(c) for c in detail])
+    per_doc = written_once(per_doc, "station-versions")
     per_doc = per_doc.withColumn("version", F.struct(*detail)).withColumn("day", F.to_date("fetched_at"))
     flagged = with_previous(per_doc, ["station_code"], ["fetched_at", "file_name"], "day", ["version"])
     starts = flagged.where(F.col("prev_version").isNull() | ~F.col("version").eqNullSafe(F.col("prev_version")))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -75,3 +75,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), "bowser", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df`` read back from a written table, for plans that use them more than once."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
