@@ -152,6 +152,34 @@ def test_two_snapshot_load(spark, tmp_path):
     assert avgs[(dt.date(2023, 8, 29), "E10")] == pytest.approx(182.9)
 
 
+def test_a_load_keeps_rejects_and_logs_its_run(spark, tmp_path, monkeypatch):
+    d, work = _tables(spark, tmp_path / "tables", [SNAPSHOT_1]), str(tmp_path / "work")
+    monkeypatch.setattr(loads, "new_work_dir", lambda *_: work)
+    loads.snapshot_load(spark, d)
+    assert [r["reason"] for r in spark.read.parquet(f"{work}/quarantine").collect()] == ["malformed"]
+    log = spark.read.parquet(f"{work}/run_logs").orderBy("timestamp").collect()
+    assert [(r["run_id"], r["status"]) for r in log] == [(1, "start"), (1, "success")]
+
+
+def test_loads_create_absent_tables(spark, tmp_path):
+    stored, d = _tables(spark, tmp_path / "stored", [SNAPSHOT_1, SNAPSHOT_2]), str(tmp_path / "new")
+    spark.read.parquet(f"{stored}/feed_docs.parquet").write.parquet(f"{d}/feed_docs.parquet")
+    avgs = {(r[0], r[1]): r[2] for r in loads.daily_avg_refresh(spark, d).collect()}
+    assert len(avgs) == 4
+    assert avgs[(dt.date(2023, 8, 29), "E10")] == pytest.approx((182.9 + 180.9 + 170.0) / 3)
+    runs = runlog.load_run_log(spark, d).where("status != 'start'").orderBy("run_id").collect()
+    assert [(r["run_id"], r["status"], r["logs"]) for r in runs] == [
+        (1, "success", None), (2, "success", None), (3, "fail", "malformed")]
+
+
+def test_an_existing_decimal_table_is_refused(spark, tmp_path):
+    path = str(tmp_path / "averages")
+    averages.create_decimal_average_table(spark.range(3), path)
+    with pytest.raises(PySparkException):
+        averages.create_decimal_average_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_loading_a_snapshot_twice_changes_nothing(spark, tmp_path):
     once = _tables(spark, tmp_path / "once", [SNAPSHOT_1, SNAPSHOT_2])
     twice = _tables(spark, tmp_path / "twice", [SNAPSHOT_1, SNAPSHOT_2, SNAPSHOT_2])
