@@ -3,8 +3,10 @@
 Landed rows are de-duplicated by file name, whatever their age, tagged as
 structurally rejected or not, and counted per feed and landing hour with an
 event-time window.  The running aggregates are upserted per (feed, hour) into a
-table after each micro-batch, so the table always holds every hour seen so far
-and a re-executed batch rewrites the same rows.
+table partitioned by day after each micro-batch, which rewrites only the days it
+touches; a re-executed batch rewrites the same rows.  Files land in time order, so
+an hour is complete, and reported, once a later one has begun or the stream has
+ended.  A file that lands late all the same corrects its hour.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bowser.operators.keyed import finish_replacement, path_exists, replace_rows
+from bowser.session import written_once
 from bowser.sources.feed import feed_of, parse_documents
 from bowser.streaming.ingest import landed_stream
 
@@ -54,13 +57,27 @@ class FeedHealthStream:
         self.staging = os.path.join(root, "_staging")
         self.checkpoint = os.path.join(root, "_checkpoint")
 
-    def read(self) -> DataFrame:
-        finish_replacement(self.spark, self.table)
-        return self.spark.read.schema(HEALTH_SCHEMA).parquet(self.table)
+    def _stored(self) -> DataFrame:
+        """All hours so far, complete or not, with the partition column ``day``."""
+        finish_replacement(self.spark, self.table, "day")
+        if not path_exists(self.spark, self.table):
+            return self.spark.createDataFrame([], f"{HEALTH_SCHEMA}, day DATE")
+        return self.spark.read.schema(f"{HEALTH_SCHEMA}, day DATE").parquet(self.table)
+
+    def read(self, ended: bool = False) -> DataFrame:
+        """The complete hours; all of them when the stream has ``ended``."""
+        hours = self._stored().drop("day")
+        if ended:
+            return hours
+        latest = hours.agg(F.max("hour_start")).first()[0]
+        return hours.where(F.col("hour_start") < F.lit(latest))
 
     def _upsert(self, batch: DataFrame, epoch: int) -> None:
-        old = self.read() if path_exists(self.spark, self.table) else self.spark.createDataFrame([], HEALTH_SCHEMA)
-        replace_rows(old.join(batch, ["feed", "hour_start"], "left_anti").unionByName(batch), self.table)
+        new = written_once(batch.withColumn("day", F.to_date("hour_start")), "feed-health")
+        days = [r["day"] for r in new.select("day").distinct().collect()]  # bounded by the calendar
+        if days:
+            kept = self._stored().where(F.col("day").isin(days)).join(new, ["feed", "hour_start"], "left_anti")
+            replace_rows(kept.unionByName(new), self.table, "day")
 
     def run(self, landing_dir: str, files_per_batch: int = 1) -> None:
         query = (
