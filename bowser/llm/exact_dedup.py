@@ -79,7 +79,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and its text's digest."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     digests = docs.select("doc_id", F.sha2(without_spaces(F.col("text")), 256).alias("text_sha256"))
-    return duplicate_groups(docs).join(digests.dropDuplicates(["doc_id"]), "doc_id")
+    digests = digests.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "digest_doc")
+    return duplicate_groups(docs).join(digests, F.expr("doc_id <=> digest_doc")).drop("digest_doc")
 
 
 EXACT_DUPLICATES_SQL = r"""
