@@ -33,8 +33,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = set("head nav header footer aside form button select menu dialog figure".split())
 BLOCKS = set(
-    "address article blockquote body dd details div dl dt fieldset figcaption h1 h2 h3 h4 h5 h6 hr html li main ol p pre "
-    "section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that can hold an article, rather than a piece of one.
 CONTAINERS = set("article body blockquote dd details div li main section td".split())
@@ -50,10 +50,10 @@ HOLDS = {"li": {"ul", "ol"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"tab
 
 
 class Element:
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "best")
+    __slots__ = ("tag", "left_out", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "best")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts = tag, []
+    def __init__(self, tag: str, left_out: bool = False):
+        self.tag, self.left_out, self.parts = tag, left_out, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
@@ -63,12 +63,15 @@ def _named_boilerplate(attrs: str) -> bool:
 
 
 def parse(html: str) -> Element:
-    """The tree of elements and texts under the body, without what is left out by name."""
+    """The tree of elements and texts under the body, without what is left out by name.
+
+    What is left out is parsed like the rest, so that it ends where its end tag is implied.
+    """
     body = Element("body")
-    stack, skipped, at = [body], [], 0
+    stack, at = [body], 0
 
     def text(upto: int) -> None:
-        if upto > at and not skipped:
+        if upto > at:
             stack[-1].parts.append(unescape(html[at:upto]))
 
     def close(names: set[str], within: set[str] = frozenset()) -> None:
@@ -83,37 +86,32 @@ def parse(html: str) -> Element:
         text(m.start())
         at = m.end()
         tag = (m["tag"] or m["tag2"] or "").lower()
+        if tag == "body":
+            close({"head"})
         if not tag or tag in ("html", "body"):
             continue
         if m["end"] or m["end2"]:
-            if skipped:
-                if tag in skipped:
-                    while skipped.pop() != tag:
-                        pass
-            else:
-                close({tag})
-            continue
-        if skipped:
-            if tag not in VOID:
-                skipped.append(tag)
+            close({tag})
             continue
         if tag in BLOCKS:  # a block ends an open paragraph
             close({"p"}, BLOCKS - {"p"})
         if tag in CLOSES:
             close(CLOSES[tag], HOLDS[tag])
         attrs = m["attrs"] or m["attrs2"] or ""
-        if tag in LEFT_OUT or _named_boilerplate(attrs):
-            if tag not in VOID:
-                skipped.append(tag)
-            continue
-        element = Element(tag)
+        element = Element(tag, tag in LEFT_OUT or _named_boilerplate(attrs))
         stack[-1].parts.append(element)
         if tag not in VOID:
             stack.append(element)
     text(len(html))
+    _drop_left_out(_elements(body))
     return body
 
 
+def _drop_left_out(elements: list[Element]) -> None:
+    for el in elements:
+        el.parts = [p for p in el.parts if isinstance(p, str) or not p.left_out]
+
+
 def _elements(root: Element) -> list[Element]:
     """All elements, parents before children."""
     found = [root]

@@ -25,6 +25,15 @@ def test_article_without_what_surrounds_it(holder):
     assert main_text(page).split("\n") == ["Title", *PLAIN]
 
 
+@pytest.mark.parametrize("before", [
+    "<p class=notice>Updated", "<ul><li>One<li class=share>Share</ul>", "<table><tr><td>One<td class=ad>Advert</table>",
+    "<div><p class=notice>Updated</div>",
+])
+def test_left_out_element_ends_where_its_end_tag_is_implied(before):
+    lines = main_text(f"<head><meta charset=utf-8><body><article>{before}<p>{FIRST}<p>{SECOND}</article><p>After").split("\n")
+    assert [x for x in lines if x not in ("One", "After")] == PLAIN
+
+
 def test_short_blocks_between_long_ones_stay():
     parts = "".join(f"<section><h2>Part {i}</h2><p>{FIRST}</p><ul><li>One<li>Two</ul></section>" for i in range(3))
     want = [x for i in range(3) for x in (f"Part {i}", FIRST, "One", "Two")]
