@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
 Navigation, advertisements, forms and the like are left out by tag and by class or
-id.  For the rest of the tree, each element gets a density: its characters per tag,
+id, unless the article is inside them.  For the rest of the tree, each element gets a density: its characters per tag,
 corrected for the share that stands in links.  The element whose children's
 densities add up highest holds the article; the lowest density on the way from it
 up to the body is the threshold, and every other element that reaches it adds its
@@ -31,7 +31,7 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = set("head nav header footer aside form button select menu dialog figure".split())
+LEFT_OUT = set("head nav header footer aside form button select menu dialog".split())
 BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -44,6 +44,8 @@ BOILERPLATE = set(
     "disclaimer footer header masthead menu nav navbar navigation newsletter notice notices pager pagination popup promo "
     "promoted related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those without changing what is named, as in "ad-slot" but not in "no-sidebar".
+FRAMES = set("bar box button buttons container icons links list site slot unit wrapper".split())
 #: A new element closes an open one of these kinds.
 CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 HOLDS = {"li": {"ul", "ol"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "dt": {"dl"}, "dd": {"dl"}}
@@ -54,12 +56,15 @@ class Element:
 
     def __init__(self, tag: str, left_out: bool = False):
         self.tag, self.left_out, self.parts = tag, left_out, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
 def _named_boilerplate(attrs: str) -> bool:
-    names = " ".join("".join(m) for m in NAMES.findall(attrs))
-    return not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    """Whether a whole class, id or role names boilerplate, rather than a part of it."""
+    for name in " ".join("".join(m) for m in NAMES.findall(attrs)).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - FRAMES
+        if words and words <= BOILERPLATE:
+            return True
+    return False
 
 
 def parse(html: str) -> Element:
@@ -108,6 +113,31 @@ def parse(html: str) -> Element:
 
 
 def _drop_left_out(elements: list[Element]) -> None:
+    """Takes out what is left out by name, but nothing around the article.
+
+    The article is the ``article`` or ``main`` with the most text.  If that is itself inside something left
+    out, or the page has none, the part with the highest density counts if it has more text.
+    """
+    if not any(el.left_out for el in elements):
+        return
+    _measure(elements)
+    parent = {id(p): el for el in elements for p in el.parts if isinstance(p, Element)}
+
+    def around(el: Element | None) -> list[Element]:
+        found = []
+        while el is not None:
+            found.append(el)
+            el = parent.get(id(el))
+        return found
+
+    def plain(el: Element) -> int:
+        return el.chars - el.link_chars
+
+    article = max((el for el in elements if el.tag in ("article", "main")), key=plain, default=None)
+    if article is None or not plain(article) or any(el.left_out for el in around(article)):
+        article = max(filter(None, (article, elements[0].best)), key=plain)
+    for el in around(article):
+        el.left_out = False
     for el in elements:
         el.parts = [p for p in el.parts if isinstance(p, str) or not p.left_out]
 
@@ -122,6 +152,7 @@ def _elements(root: Element) -> list[Element]:
 
 def _measure(elements: list[Element]) -> None:
     for el in reversed(elements):
+        el.chars = el.tags = el.link_chars = el.link_tags = 0
         for p in el.parts:
             if isinstance(p, str):
                 el.chars += len("".join(p.split()))

@@ -25,6 +25,25 @@ def test_article_without_what_surrounds_it(holder):
     assert main_text(page).split("\n") == ["Title", *PLAIN]
 
 
+@pytest.mark.parametrize("holder", [
+    "<div class='content no-sidebar'>{}</div>", "<main class=has-sidebar>{}</main>", "<article class='post tag-social'>{}</article>",
+    "<form id=page><div>{}</div></form>", "<div class=widget><article>{}</article></div>",
+])
+def test_article_stays_whatever_is_named_around_it(holder):
+    article = holder.format(f"<p>{FIRST}</p><div class=ad-slot>Advert</div><p>{SECOND}</p>")
+    assert main_text(f"<nav><ul>{MENU}</ul></nav>{article}<div class='share-buttons'>Share</div>").split("\n") == PLAIN
+
+
+def test_captions_stay():
+    page = f"<article><p>{FIRST}</p><figure><img src=a.png><figcaption>A caption</figcaption></figure><p>{SECOND}</p></article>"
+    assert main_text(page).split("\n") == [FIRST, "A caption", PLAIN[1]]
+
+
+def test_long_comments_do_not_replace_the_article():
+    comments = f"<div class=comments>{f'<div><p>{FIRST}</p></div>' * 9}</div>"
+    assert main_text(f"<article><p>{FIRST}<p>{SECOND}</article>{comments}").split("\n") == PLAIN
+
+
 @pytest.mark.parametrize("before", [
     "<p class=notice>Updated", "<ul><li>One<li class=share>Share</ul>", "<table><tr><td>One<td class=ad>Advert</table>",
     "<div><p class=notice>Updated</div>",
