@@ -2,12 +2,14 @@
 
 A class model predicts the class of the next word from the class before it, and the
 word from its class.  Classes come from exchange clustering: each word moves to the
-class where the corpus becomes most likely, until little changes.  Frequent words move
-one by one; all others move together with the words that end alike, so every word has a
-class and the table of neighbours has a fixed largest size however large the corpus.
+class where the corpus becomes most likely, until little changes.  The most frequent words
+move one by one, all others at first together with the words that end alike, so the table
+of neighbours has a fixed largest size however large the corpus.  Then every other word goes
+to the class that the classes beside it speak for; only words too rare to judge stay with
+their ending.
 
 Every word of the corpus is counted.  Words frequent enough to fit a bounded table are
-looked up in the tasks, and the counts of all others are joined.
+looked up in the tasks, and the counts and classes of all others are joined.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bowser.llm.text import learned_from, read, spaced_words
@@ -31,11 +33,12 @@ ROUNDS = 8
 #: Words with at least this share of all tokens move on their own: 2,000 at most.
 OWN_SHARE = 5e-4
 ENDINGS = 1_024
+JUDGED = 5  # occurrences from which a word's neighbours decide its class
 #: Words with at least this share are looked up in the tasks: 2,000,000 at most.
 TABLE_SHARE = 5e-7
 KEPT_WORDS = 300_000  # by a task at a time
 END = b""  # no word is empty, so this marks the end of a text
-TOKENS, KNOWN, BASE, SCORE = -1, -2, -3, -4
+UNSEEN = CLASSES  # added to the class of a word not seen in training
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -164,130 +167,280 @@ def exchange_classes(before: np.ndarray, after: np.ndarray, n: np.ndarray, size:
     return own
 
 
+def _binaries(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """``data`` cut at ``starts``, each part as bytes."""
+    offsets = np.append(starts, len(data)).astype(np.int32) * data.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
+class Numbers(dict):
+    """Numbers words in the order they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def context_classes(docs: DataFrame, units: Units, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(key, class) of each word that is no unit of its own and occurs ``JUDGED`` times or more.
+
+    It is the class in which the classes before and after the word are most likely, given the
+    counts ``pairs`` of class and next class.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((units, classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, classes = shared.value
+        for batch in batches:
+            number = Numbers({END: 0})
+            ids = [np.zeros(1, np.int64)]
+            for text in batch["text"]:
+                tokens = [*spaced_words(text.as_py() or b""), END]
+                ids.append(np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens)))
+            ids, words = np.concatenate(ids), list(number)
+            path = classes[np.fromiter(map(units.of, words), np.int64, len(words))][ids]
+            at = np.flatnonzero(np.fromiter((w not in units for w in words), bool, len(words))[ids])
+            sides = [ids[at] * 2 * CLASSES + path[at - 1], ids[at] * 2 * CLASSES + CLASSES + path[at + 1]]
+            seen, n = np.unique(np.concatenate(sides), return_counts=True)
+            own, first = np.unique(seen // (2 * CLASSES), return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_keys([words[i] for i in own])), _binaries((seen % (2 * CLASSES)).astype(np.uint8), first),
+                 _binaries(n.astype(np.uint32), first)],
+                ["key", "beside", "n"],
+            )
+
+    totals = pairs.sum(axis=0)
+    share = (totals + 1) / (totals.sum() + CLASSES)
+    fit = np.concatenate([np.log((x + CLASSES * share[:, None]) / (totals + CLASSES)) for x in (pairs, pairs.T)])
+    fit[:, 0] = -np.inf  # the end of a text keeps its class for itself
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch["found"].flatten()
+            beside, n = (b"".join(found.field(k).to_pylist()) for k in ("beside", "n"))
+            row = np.repeat(np.arange(len(batch)), batch["found"].value_lengths().to_numpy())
+            row = np.repeat(row, [len(x) for x in found.field("beside").to_pylist()])
+            at = row * 2 * CLASSES + np.frombuffer(beside, np.uint8)
+            counts = np.bincount(at, np.frombuffer(n, np.uint32), len(batch) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            best = 1 + (counts @ fit[:, 1:]).argmax(axis=1)
+            judged = counts[:, :CLASSES].sum(axis=1) >= JUDGED
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"].filter(pa.array(judged)), pa.array(best[judged].astype(np.int32))], ["key", "class"]
+            )
+
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    contexts = texts.mapInArrow(count, "key bigint, beside binary, n binary")
+    return contexts.groupBy("key").agg(F.collect_list(F.struct("beside", "n")).alias("found")).mapInArrow(
+        place, "key bigint, class int"
+    )
+
+
 @dataclass
-class ClassModel:
-    """Classes with their transitions, and the counts that words' probabilities come from."""
+class Words:
+    """What is known of words: their classes, and the counts that their probabilities come from."""
 
-    units: Units
+    units: Units  # with an entry for each word of the table
     classes: np.ndarray  # of each unit
-    step: np.ndarray  # log10 of class given the class before
-    size: np.ndarray  # tokens of each class
-    unseen: np.ndarray  # log10 of a word not seen in training, given its class
+    class_types: np.ndarray  # words of each class
     discount: float
     table: dict[bytes, int]  # counts of frequent words
     tokens: int
     types: int
 
-    def base(self, count: float) -> float:
-        return float(np.log10((count + 0.1) / (self.tokens + 0.1 * (self.types + 1))))
+    def base(self, count: float | np.ndarray) -> float | np.ndarray:
+        return np.log10((count + 0.1) / (self.tokens + 0.1 * (self.types + 1)))
 
 
-def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model, and the counts (key, n) of all words; ``key`` is the XXH64 of the word."""
+@dataclass
+class ClassModel(Words):
+    """Words with the transitions between their classes."""
+
+    step: np.ndarray  # log10 of class given the class before
+    size: np.ndarray  # tokens of each class
+    unseen: np.ndarray  # log10 of a word not seen in training, given its class
+
+
+def learn_words(docs: DataFrame) -> tuple[Words, DataFrame]:
+    """Classes and counts of words; those outside the table as (key, n, class), ``key`` being the XXH64 of the word."""
     counts = word_counts(docs).checkpoint()
     stats = counts.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens, types, once, twice = (int(x or 0) for x in stats)
-    frequent = counts.where(F.col("n") >= max(2, tokens * TABLE_SHARE)).toArrow()
-    table = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
-    own = sorted((w for w, n in table.items() if n >= tokens * OWN_SHARE and w != END), key=lambda w: (-table[w], w))
+    frequent = counts.where((F.col("n") >= max(2, tokens * OWN_SHARE)) & (F.col("word") != F.lit(END))).toArrow().to_pylist()
+    own = [r["word"] for r in sorted(frequent, key=lambda r: (-r["n"], r["word"]))]
     units = Units([END, *own])
     size = units.own + ENDINGS
     before, after, n = neighbour_counts(docs, units)
     classes = exchange_classes(before, after, n, size)
+    pairs = np.bincount(classes[before] * CLASSES + classes[after], n, CLASSES**2).reshape(CLASSES, CLASSES)
 
-    shared = docs.sparkSession.sparkContext.broadcast(units)
+    shared = docs.sparkSession.sparkContext.broadcast((units, classes))
 
-    @F.arrow_udf("int")
-    def unit_of(words: pa.Array) -> pa.Array:
-        return pa.array([shared.value.of(w) for w in words.to_pylist()], pa.int32())
+    @F.arrow_udf("struct<key: bigint, class: int>")
+    def first_class(words: pa.Array) -> pa.Array:
+        (units, classes), words = shared.value, words.to_pylist()
+        own = np.fromiter((classes[units.of(w)] for w in words), np.int32, len(words))
+        return pa.StructArray.from_arrays([pa.array(_keys(words)), pa.array(own)], ["key", "class"])
 
-    per_unit = counts.groupBy(unit_of("word").alias("unit")).agg(F.count(F.lit(1)).alias("types")).toArrow()
-    unit_types = np.zeros(size)
-    unit_types[per_unit["unit"].to_numpy()] = per_unit["types"].to_numpy()
-    class_types = np.bincount(classes, unit_types, CLASSES)
-    classes[unit_types == 0] = class_types.argmax()  # endings never seen behave like those of most rare words
+    placed = context_classes(docs, units, classes, pairs).withColumnRenamed("class", "placed")
+    known = counts.withColumn("first", first_class("word")).select("word", "n", "first.key", "first.class")
+    known = known.join(placed, "key", "left").select("word", "key", "n", F.coalesce("placed", "class").alias("class")).checkpoint()
 
-    class_tokens = np.bincount(classes[after], n, CLASSES)
-    pairs = np.bincount(classes[before] * CLASSES + classes[after], n, CLASSES**2).reshape(CLASSES, CLASSES)
-    share = (class_tokens + 1) / (class_tokens.sum() + CLASSES)
-    step = np.log10((pairs + CLASSES * share) / (pairs.sum(axis=1, keepdims=True) + CLASSES))
-    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    unseen = np.log10(np.maximum(discount * class_types, discount) / np.maximum(class_tokens, 1))
-    model = ClassModel(units, classes, step, np.maximum(class_tokens, 1), unseen, discount, table, tokens, types)
+    class_types = np.zeros(CLASSES)
+    for r in known.groupBy("class").count().collect():  # at most one row per class
+        class_types[r["class"]] = r["count"]
+    classes[np.bincount(after, n, size) == 0] = class_types.argmax()  # endings never seen behave like those of most rare words
 
-    @F.arrow_udf("bigint")
-    def key_of(words: pa.Array) -> pa.Array:
-        return pa.array(_keys(words.to_pylist()))
-
-    rare = counts.where(F.col("n") < max(2, tokens * TABLE_SHARE))
-    return model, rare.select(key_of("word").alias("key"), "n")
+    in_table = F.col("n") >= max(2, tokens * TABLE_SHARE)
+    table = known.where(in_table).select("word", "n", "class").toArrow()
+    words = table["word"].to_pylist()
+    all_units = Units([END, *own])
+    all_units.update((w, size + c) for w, c in zip(words, table["class"].to_pylist()) if w not in units)
+    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    return Words(
+        all_units, np.append(classes, np.arange(CLASSES)), class_types, discount, dict(zip(words, table["n"].to_pylist())),
+        tokens, types,
+    ), known.where(~in_table).select("key", "n", "class")
 
 
 def _keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def score(docs: DataFrame, model: ClassModel, rare: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) for each document.
+def class_paths(docs: DataFrame, words: Words, rare: DataFrame) -> DataFrame:
+    """(doc_id, path, base, emitted) for each document: the class of each word as a byte, and two sums over its words.
 
-    Each document gives a few sums over its frequent words, and a row for each other word; a word's row
-    becomes its share of the sums once its count is known.  NULL text is an end alone.  Rows that repeat
-    an id are added up.
+    ``base`` adds up the words' probabilities by frequency alone, ``emitted`` their discounted counts, both
+    as log10.  NULL text is an end alone.  Each document gives a row for itself and one for each word outside
+    the table, which brings the word's count and class to its places in the path.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        words = list(m.table)
-        number = {w: i for i, w in enumerate(words)}
-        n = np.fromiter(m.table.values(), float, len(words))
-        own = np.fromiter((m.classes[m.units.of(w)] for w in words), np.int64, len(words))
-        # After the table's words comes one entry for each class, for all other words in it.
-        classes = np.concatenate([own, np.arange(len(m.size))])
-        base = np.concatenate([np.log10((n + 0.1) / (m.tokens + 0.1 * (m.types + 1))), np.zeros(len(m.size))])
-        emitted = np.concatenate([np.log10((n - m.discount) / m.size[own]), np.zeros(len(m.size))])
-        entry = Kept(lambda w: number[w] if w in number else len(words) + int(m.classes[m.units.of(w)]))
+        number = {w: i for i, w in enumerate(m.table)}
+        n = np.fromiter(m.table.values(), float, len(number))
+        own = np.fromiter((m.classes[m.units.of(w)] for w in number), np.int64, len(number))
+        # After the table's words comes one entry for each class, for all other words that start in it.
+        classes = np.concatenate([own, UNSEEN + np.arange(CLASSES)]).astype(np.uint8)
+        base = np.concatenate([m.base(n), np.full(CLASSES, m.base(0))])
+        emitted = np.concatenate([np.log10(n - m.discount), np.zeros(CLASSES)])
+        entry = Kept(lambda w: number[w] if w in number else len(number) + int(m.classes[m.units.of(w)]))
         for batch in batches:
-            doc, key, kind, value = [], [], [], []
-            for i, text in enumerate(batch["text"]):
+            if not len(batch):
+                continue
+            ids, others = [], []
+            for text in batch["text"]:
                 tokens = [*spaced_words(text.as_py() or b""), END]
-                at = np.fromiter(map(entry.__getitem__, tokens), np.int64, len(tokens))
-                path = classes[at]
-                others = np.flatnonzero(at >= len(words))
-                total = emitted[at].sum() + m.step[np.append(0, path[:-1]), path].sum()
-                keys, first, times = np.unique(_keys([tokens[j] for j in others]), return_index=True, return_counts=True)
-                sums = [len(tokens), len(tokens) - len(others), base[at].sum(), total]
-                doc.append(np.full(len(keys) + 4, i))
-                key += [keys, np.array([i, i + 1, i + 2, i + 3]) * 0x9E3779B97F4A7 + len(tokens)]
-                kind += [path[others][first], np.array([TOKENS, KNOWN, BASE, SCORE])]
-                value += [times.astype(float), np.array(sums, float)]
-            if doc:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(np.concatenate(doc))), pa.array(np.concatenate(key)),
-                     pa.array(np.concatenate(kind).astype(np.int16)), pa.array(np.concatenate(value))],
-                    ["doc_id", "key", "kind", "value"],
-                )
-
-    source = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+                ids.append(np.fromiter(map(entry.__getitem__, tokens), np.int64, len(tokens)))
+                others += [tokens[j] for j in np.flatnonzero(ids[-1] >= len(number))]
+            lengths = np.array([len(x) for x in ids])
+            starts, ids = np.cumsum(lengths) - lengths, np.concatenate(ids)
+            rows = batch["row"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["doc_id"], pa.array(rows * 0x9E3779B97F4A7), _binaries(classes[ids], starts),
+                 pa.nulls(len(batch), pa.binary()), pa.array(np.add.reduceat(base[ids], starts)),
+                 pa.array(np.add.reduceat(emitted[ids], starts))],
+                names,
+            )
+            at = np.flatnonzero(ids >= len(number))
+            doc, keys = np.repeat(np.arange(len(batch)), lengths)[at], _keys(others)
+            order = np.lexsort((keys, doc))
+            at, doc, keys = (at - starts[doc])[order].astype(np.int32), doc[order], keys[order]
+            first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (keys[1:] != keys[:-1]))[: len(at)])
+            doc, zeros = pa.array(doc[first]), pa.array(np.zeros(len(first)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].take(doc), batch["doc_id"].take(doc), pa.array(keys[first]), pa.nulls(len(first), pa.binary()),
+                 _binaries(at, first), zeros, zeros],
+                names,
+            )
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = []
+            for path, found in zip(batch["path"].to_pylist(), batch["found"].to_pylist()):
+                if found:
+                    path = np.frombuffer(path, np.uint8).copy()
+                    for word in found:
+                        path[np.frombuffer(word["at"], np.int32)] = word["class"]
+                    path = path.tobytes()
+                paths.append(path)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(paths, pa.binary()), batch["base"], batch["emitted"]], ["doc_id", "path", "base", "emitted"]
+            )
+
+    names = ["row", "doc_id", "key", "path", "at", "base", "emitted"]
+    source = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
-    parts = source.mapInArrow(scan, f"doc_id {id_type}, key bigint, kind smallint, value double")
-
-    n, times = F.coalesce("n", F.lit(0)), F.col("value")
-    is_word = F.col("kind") >= 0
-    by_class = [F.array(*[F.lit(float(x)) for x in xs]) for xs in (np.log10(model.size), model.unseen)]
-    size, unseen = (F.get(a, F.col("kind").cast("int")) for a in by_class)
-    emitted = F.when(F.col("n").isNull(), unseen).otherwise(F.log10(n - model.discount) - size)
-    base = F.log10((n + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-
-    def summed(kind: int, of_word: Column) -> Column:
-        return F.sum(F.when(is_word, of_word).when(F.col("kind") == kind, times).otherwise(0.0))
-
-    return parts.join(rare, "key", "left").groupBy("doc_id").agg(
-        summed(TOKENS, F.lit(0.0)).cast("long").alias("n_tokens"),
-        summed(KNOWN, F.when(F.col("n").isNull(), 0.0).otherwise(times)).cast("long").alias("n_known"),
-        summed(BASE, times * base).alias("base_score"),
-        summed(SCORE, times * emitted).alias("score"),
+    parts = source.mapInArrow(
+        scan, f"row bigint, doc_id {id_type}, key bigint, path binary, at binary, base double, emitted double"
     )
+    n, times, seen = F.col("n"), F.octet_length("at") / 4, F.col("at").isNotNull() & F.col("n").isNotNull()
+    more = F.log10((n + 0.1) / 0.1)  # than a word never seen
+    return parts.join(rare, "key", "left").where(F.col("path").isNotNull() | seen).groupBy("row", "doc_id").agg(
+        F.max("path").alias("path"),
+        F.sum(F.when(seen, times * more).otherwise(F.col("base"))).alias("base"),
+        F.sum(F.when(seen, times * F.log10(n - words.discount)).otherwise(F.col("emitted"))).alias("emitted"),
+        F.collect_list(F.when(seen, F.struct("at", "class"))).alias("found"),
+    ).select("doc_id", "path", "base", "emitted", "found").mapInArrow(
+        fill, f"doc_id {id_type}, path binary, base double, emitted double"
+    )
+
+
+def learn_steps(paths: DataFrame, words: Words) -> ClassModel:
+    """The model whose transitions are those of the paths."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(CLASSES**2, np.int64)
+        for batch in batches:
+            path = np.frombuffer(b"".join([b"\0", *batch["path"].to_pylist()]), np.uint8).astype(np.int64) % CLASSES
+            pairs += np.bincount(path[:-1] * CLASSES + path[1:], minlength=CLASSES**2)
+        found = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
+
+    table = paths.select("path").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.bincount(table["pair"].to_numpy(), table["n"].to_numpy(), CLASSES**2).reshape(CLASSES, CLASSES)
+    size = pairs.sum(axis=0)
+    share = (size + 1) / (size.sum() + CLASSES)
+    step = np.log10((pairs + CLASSES * share) / (pairs.sum(axis=1, keepdims=True) + CLASSES))
+    unseen = np.log10(np.maximum(words.discount * words.class_types, words.discount) / np.maximum(size, 1))
+    return ClassModel(**vars(words), step=step, size=np.maximum(size, 1), unseen=unseen)
+
+
+def path_scores(paths: DataFrame, model: ClassModel) -> DataFrame:
+    """(doc_id, n_tokens, n_known, base_score, score) for each document; rows that repeat an id are added up."""
+    step, of_word = model.step, np.concatenate([-np.log10(model.size), model.unseen])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            paths = batch["path"].to_pylist()
+            lengths = np.array([len(p) for p in paths])
+            starts = np.cumsum(lengths) - lengths
+            path = np.frombuffer(b"".join(paths), np.uint8)
+            own = path % CLASSES
+            score = of_word[path] + step[np.append(0, own[:-1]), own]  # each path ends in class 0, where the next begins
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(lengths), pa.array(np.add.reduceat((path < UNSEEN).astype(np.int64), starts)),
+                 batch["base"], pa.array(np.add.reduceat(score, starts) + batch["emitted"].to_numpy())],
+                ["doc_id", *sums],
+            )
+
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+    id_type = paths.schema["doc_id"].dataType.simpleString()
+    rows = paths.mapInArrow(add_up, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return rows.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """The model, and (key, n, class) of the words outside its table."""
+    words, rare = learn_words(docs)
+    return learn_steps(class_paths(docs, words, rare), words), rare
+
+
+def score(docs: DataFrame, model: ClassModel, rare: DataFrame) -> DataFrame:
+    """The scores of documents that the model need not have seen."""
+    return path_scores(class_paths(docs, model, rare), model)
 
 
 def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,8 +448,10 @@ def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     ensure_checkpoint_dir(spark)
     learned = learned_from("doc_id", 10, 0)
-    model, rare = train(docs.where(learned))
-    return score(docs, model, rare).select(
+    words, rare = learn_words(docs.where(learned))
+    paths = class_paths(docs, words, rare).checkpoint()
+    model = learn_steps(paths.where(learned), words)
+    return path_scores(paths, model).select(
         "doc_id", (~learned).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
     )
