@@ -9,15 +9,13 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["feed_docs", "station", "fuel_prices", "average_fuel_prices", "run_logs", "price_requests"]
-
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(tables_dir):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}')")
     return con.execute(sql).df()
 
 
