@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,25 +215,32 @@ def context_classes(docs: DataFrame, units: Units, classes: np.ndarray, pairs: n
     fit = np.concatenate([np.log((x + CLASSES * share[:, None]) / (totals + CLASSES)) for x in (pairs, pairs.T)])
     fit[:, 0] = -np.inf  # the end of a text keeps its class for itself
 
+    def placed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        judged = counts[:, :CLASSES].sum(axis=1) >= JUDGED
+        best = 1 + (counts[judged] @ fit[:, 1:]).argmax(axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(keys[judged]), pa.array(best.astype(np.int32))], ["key", "class"])
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A word's rows come one after another, so only its counts are held, however many rows it has."""
+        last, held = np.zeros(0, np.int64), np.zeros((0, 2 * CLASSES))
         for batch in batches:
-            found = batch["found"].flatten()
-            beside, n = (b"".join(found.field(k).to_pylist()) for k in ("beside", "n"))
-            row = np.repeat(np.arange(len(batch)), batch["found"].value_lengths().to_numpy())
-            row = np.repeat(row, [len(x) for x in found.field("beside").to_pylist()])
-            at = row * 2 * CLASSES + np.frombuffer(beside, np.uint8)
-            counts = np.bincount(at, np.frombuffer(n, np.uint32), len(batch) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
-            best = 1 + (counts @ fit[:, 1:]).argmax(axis=1)
-            judged = counts[:, :CLASSES].sum(axis=1) >= JUDGED
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"].filter(pa.array(judged)), pa.array(best[judged].astype(np.int32))], ["key", "class"]
-            )
+            if not len(batch):
+                continue
+            keys = np.append(last, batch["key"].to_numpy())
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))[len(last) :]
+            beside = batch["beside"].to_pylist()
+            at = np.repeat(word, [len(x) for x in beside]) * 2 * CLASSES + np.frombuffer(b"".join(beside), np.uint8)
+            n = np.frombuffer(b"".join(batch["n"].to_pylist()), np.uint32)
+            counts = np.bincount(at, n, len(first) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            counts[: len(last)] += held
+            yield placed(keys[first[:-1]], counts[:-1])
+            last, held = keys[-1:], counts[-1:]
+        yield placed(last, held)
 
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     contexts = texts.mapInArrow(count, "key bigint, beside binary, n binary")
-    return contexts.groupBy("key").agg(F.collect_list(F.struct("beside", "n")).alias("found")).mapInArrow(
-        place, "key bigint, class int"
-    )
+    return contexts.repartition("key").sortWithinPartitions("key").mapInArrow(place, "key bigint, class int")
 
 
 @dataclass
@@ -356,16 +364,16 @@ def class_paths(docs: DataFrame, words: Words, rare: DataFrame) -> DataFrame:
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = []
-            for path, found in zip(batch["path"].to_pylist(), batch["found"].to_pylist()):
-                if found:
-                    path = np.frombuffer(path, np.uint8).copy()
-                    for word in found:
-                        path[np.frombuffer(word["at"], np.int32)] = word["class"]
-                    path = path.tobytes()
-                paths.append(path)
+            lengths = pc.binary_length(batch["path"]).to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            path = np.frombuffer(b"".join(batch["path"].to_pylist()), np.uint8).copy()
+            found = batch["found"].flatten()
+            places = found.field("at").to_pylist()
+            times = np.array([len(x) // 4 for x in places], np.int64)
+            start = np.repeat(np.repeat(starts, batch["found"].value_lengths().to_numpy()), times)
+            path[start + np.frombuffer(b"".join(places), np.int32)] = np.repeat(found.field("class").to_numpy(), times)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(paths, pa.binary()), batch["base"], batch["emitted"]], ["doc_id", "path", "base", "emitted"]
+                [batch["doc_id"], _binaries(path, starts), batch["base"], batch["emitted"]], ["doc_id", "path", "base", "emitted"]
             )
 
     names = ["row", "doc_id", "key", "path", "at", "base", "emitted"]
@@ -407,7 +415,7 @@ def learn_steps(paths: DataFrame, words: Words) -> ClassModel:
 
 
 def path_scores(paths: DataFrame, model: ClassModel) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) for each document; rows that repeat an id are added up."""
+    """(doc_id, n_tokens, n_known, base_score, score) for each document, also for those that share an id or have none."""
     step, of_word = model.step, np.concatenate([-np.log10(model.size), model.unseen])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -428,8 +436,7 @@ def path_scores(paths: DataFrame, model: ClassModel) -> DataFrame:
 
     sums = ["n_tokens", "n_known", "base_score", "score"]
     id_type = paths.schema["doc_id"].dataType.simpleString()
-    rows = paths.mapInArrow(add_up, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
-    return rows.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums])
+    return paths.mapInArrow(add_up, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
 def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
