@@ -24,7 +24,8 @@ from bowser.llm.text import read
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_CHARACTERS = 20_000_000  # of words whose pieces a task remembers
+KEPT_CHARACTERS = 8_000_000  # of words whose pieces a task remembers
+SENT_PIECES = 500_000  # by a task at a time, or one document's
 
 
 def read_character_map(data: bytes) -> dict[str, str]:
@@ -120,7 +121,7 @@ class PieceCodec(dict):
         self.normalise = Normaliser(
             read_character_map(rules.precompiled_charsmap), rules.add_dummy_prefix, rules.remove_extra_whitespaces
         )
-        self.whole = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.end_id = spec.trainer_spec.eos_id
         rules.Clear()
         rules.name, rules.add_dummy_prefix, rules.remove_extra_whitespaces = "identity", False, False
         self.normalised = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
@@ -156,45 +157,60 @@ class PieceCodec(dict):
         if not text.isascii():
             data = np.frombuffer(text.encode(), np.uint8)
             edges = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[edges]
-        return np.append(pieces[:, 0], self.whole.eos_id()), np.append(edges[:-1], edges[-1]), np.append(edges[1:], edges[-1])
+        return np.append(pieces[:, 0], self.end_id), np.append(edges[:-1], edges[-1]), np.append(edges[1:], edges[-1])
 
 
-def piece_codec(spark: SparkSession, vocabulary_path: str):
-    """Two functions of columns: from text to (ids, starts, ends), and from ids to text.
+def encoded(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids, starts, ends) of each document; the spans are in bytes of its text.
 
-    NULL text is empty and gives the end id alone; NULL ids give an empty text.  Spans are in bytes of the text.
+    NULL text is empty and gives the end id alone.  Repeated rows each give one.
     """
-    with open(vocabulary_path, "rb") as f:
-        model = spark.sparkContext.broadcast(f.read())
+    model = _shared(docs.sparkSession, vocabulary_path)
 
-    @F.arrow_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model.value)
-        for texts in batches:
-            found = [codec.encode(t.as_py() or "") for t in texts]
-            offsets = pa.array(np.append(0, np.cumsum([len(ids) for ids, _, _ in found])), pa.int32())
-            columns = [pa.array(np.concatenate([np.zeros(0), *c]).astype(np.int32)) for c in zip(*found)] or [pa.array([], pa.int32())] * 3
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, c) for c in columns], ["ids", "starts", "ends"])
+        for batch in batches:
+            found, first, pieces = [], 0, 0
+            for n, text in enumerate(batch["text"], 1):
+                found.append([c.astype(np.int32) for c in codec.encode(text.as_py() or "")])
+                pieces += len(found[-1][0])
+                if pieces >= SENT_PIECES or n == len(batch):
+                    offsets = pa.array(np.append(0, np.cumsum([len(ids) for ids, _, _ in found])), pa.int32())
+                    lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c))) for c in zip(*found)]
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, n - first), *lists], ["doc_id", "ids", "starts", "ends"])
+                    found, first, pieces = [], n, 0
+
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    id_type = source.schema["doc_id"].dataType.simpleString()
+    return source.mapInArrow(encode, f"doc_id {id_type}, ids array<int>, starts array<int>, ends array<int>")
+
+
+def decoder(spark: SparkSession, vocabulary_path: str):
+    """A function from a column of ids to their text; NULL gives an empty one."""
+    model = _shared(spark, vocabulary_path)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         for ids in batches:
-            yield pa.array([processor.decode(i.as_py() or []) for i in ids], pa.string())
+            yield pa.array((processor.decode(i.as_py() or []) for i in ids), pa.string())
 
-    return encode, decode
+    return decode
+
+
+def _shared(spark: SparkSession, path: str):
+    with open(path, "rb") as f:
+        return spark.sparkContext.broadcast(f.read())
 
 
 def codec_report(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and the digest of the text they decode to."""
-    encode, decode = piece_codec(spark, vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    ids = encode(F.col("text"))["ids"]
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def digest(text: Column) -> Column:
         return F.sha2(text.cast("binary"), 256)
 
-    docs = read(spark, tables_dir, "documents").select("doc_id", ids.alias("ids"))
-    return docs.select(
+    return encoded(read(spark, tables_dir, "documents"), path).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), digest(F.array_join("ids", " ")).alias("ids_sha256"),
-        digest(decode("ids")).alias("decoded_sha256"),
+        digest(decoder(spark, path)("ids")).alias("decoded_sha256"),
     )

@@ -8,10 +8,10 @@ import random
 
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from bowser.llm.piece_codec import VOCABULARY, PieceCodec, codec_report, piece_codec
+from bowser.llm import piece_codec
+from bowser.llm.piece_codec import VOCABULARY, PieceCodec, codec_report, decoder, encoded
 
 ALPHABET = "ab é ȩ́ｶﾞ①　 ▁\n\t𓀀猫가ﬁ½ẛ̣\x00�"
 
@@ -55,14 +55,15 @@ def test_report_equals_the_library(spark, vocabulary, odd_dir):
     assert sorted(map(tuple, codec_report(spark, odd_dir).collect())) == sorted(row(*d) for d in docs)
 
 
-def test_odd_documents(spark, make_docs, odd_pairs, vocabulary):
+def test_odd_documents(spark, make_docs, odd_pairs, monkeypatch):
     """Spans lead back to the text, also for NULL, empty and very long ones; an empty table gives no rows."""
-    encode, decode = piece_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    monkeypatch.setattr(piece_codec, "SENT_PIECES", 1000)
     docs = make_docs(odd_pairs)
-    rows = docs.select("text", encode("text").alias("digest")).select("text", "digest.*", decode(F.col("digest.ids")).alias("back")).collect()
-    assert len(rows) == len(odd_pairs)
+    rows = encoded(docs, path).withColumn("back", decoder(spark, path)("ids")).collect()
+    assert sorted((r["doc_id"], r["back"]) for r in rows) == sorted((i, t or "") for i, t in odd_pairs)
+    texts = dict(odd_pairs)
     for r in rows:
-        data = (r["text"] or "").encode()
+        data = (texts[r["doc_id"]] or "").encode()
         assert b"".join(data[a:b] for a, b in zip(r["starts"], r["ends"])) == data
-        assert r["back"] == (r["text"] or "")
-    assert docs.limit(0).select(encode("text")).collect() == []
+    assert encoded(docs.limit(0), path).collect() == []
