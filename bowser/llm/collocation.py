@@ -34,7 +34,7 @@ DENSE = TILE * TILE // 16  # pairs that make direct addressing the cheaper way
 BITS = 1 << 27  # of a bitmap: 16 MB
 BLOCK = 1 << 15  # bits that one row of a stored bitmap holds
 #: What a task collects before it sends its counts: words in number and bytes, and occurrences.
-KEPT_WORDS, KEPT_BYTES, KEPT_TOKENS = 250_000, 16_000_000, 1_500_000
+KEPT_WORDS, KEPT_BYTES, KEPT_TOKENS = 200_000, 16_000_000, 1_000_000
 SENT_ROWS = 100_000
 COMMON_SHARE = 1e-4  # of all words; 10,000 phrases of one length at most have it
 #: Lower-cases A-Z, makes all marks between pieces one mark, and tabs spaces.
@@ -200,7 +200,10 @@ def phrase_counts(texts: DataFrame, size: int, parts: list[Bitmap]) -> DataFrame
                     words, tokens, held = Words(), [], 0
         yield from rows(words, tokens)
 
-    return texts.mapInArrow(count, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "lang string, phrase string, n bigint")
+    if size > 1:  # few occur again in the same task, so adding up once more before the shuffle would not pay
+        found = found.repartition("lang", "phrase")
+    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:

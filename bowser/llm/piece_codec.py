@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +22,7 @@ from bowser.llm.text import read
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_CHARACTERS = 8_000_000  # of words whose pieces a task remembers
+PART = 200_000  # characters encoded at a time
 SENT_PIECES = 500_000  # by a task at a time, or one document's
 
 
@@ -109,11 +107,8 @@ class Normaliser:
         return new.replace(" ", SPACE), np.append(places, end)
 
 
-class PieceCodec(dict):
-    """Encodes with a vocabulary file.  As a dictionary it holds the pieces of words seen before.
-
-    The pieces of a word are its ids, each with its number of characters, as bytes.
-    """
+class PieceCodec:
+    """Encodes with a vocabulary file."""
 
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -124,27 +119,22 @@ class PieceCodec(dict):
         self.end_id = spec.trainer_spec.eos_id
         rules.Clear()
         rules.name, rules.add_dummy_prefix, rules.remove_extra_whitespaces = "identity", False, False
-        self.normalised = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
-        pieces = {p.piece for p in spec.pieces}
-        # Where no piece runs on into the next word, words can be encoded one by one.
-        by_word = SPACE in pieces and not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.lengths = [0 if p.type == p.BYTE or p.type == p.UNKNOWN else len(p.piece) for p in spec.pieces]
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+") if by_word else re.compile("(?s).+")
-        self.room = KEPT_CHARACTERS
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.normalised.encode(word)
-        lengths = [self.lengths[i] for i in ids]
-        if not all(lengths):  # unknown characters, alone or as bytes
-            lengths = [end - start for start, end in self.normalised.encode_as_offset_mapping(word)["offsets"]]
-        pieces = array("i", chain.from_iterable(zip(ids, lengths))).tobytes()
-        if len(word) > self.room:
-            self.clear()
-            self.room = KEPT_CHARACTERS
-        if len(word) <= self.room:
-            self[word] = pieces
-            self.room -= len(word) + 50
-        return pieces
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        pieces = [p.piece for p in spec.pieces]
+        self.lengths = np.array([len(p) for p in pieces])
+        byte = [int(p[3:-1], 16) if self.library.is_byte(i) else -1 for i, p in enumerate(pieces)]
+        self.is_byte, self.goes_on = np.array(byte) >= 0, np.array([b & 0xC0 == 0x80 and b >= 0 for b in byte])
+        # Where no piece runs on into the next word, a text can be encoded in parts.
+        by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
+        self.word_start = re.compile(f"(?<!{SPACE}){SPACE}") if by_word else None
+
+    def pieces(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a normalised text and the number of its characters that each stands for."""
+        ids = np.array(self.library.encode(text), np.int64)
+        if (ids == self.library.unk_id()).any():
+            return ids, np.array([end - start for start, end in self.library.encode_as_offset_mapping(text)["offsets"]])
+        last_byte = ~np.append(self.goes_on[ids[1:]], False)
+        return ids, np.where(self.is_byte[ids], last_byte, self.lengths[ids])
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids with an end id, and the bytes of ``text`` from which to which each stands; the end id stands for none.
@@ -152,12 +142,16 @@ class PieceCodec(dict):
         Of the byte pieces that make up one character, the last stands for all of it.
         """
         new, places = self.normalise(text)
-        pieces = np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(new))), np.int32).reshape(-1, 2)
-        edges = places[np.append(0, np.cumsum(pieces[:, 1]))]
+        cuts = [0]
+        while self.word_start and (start := self.word_start.search(new, cuts[-1] + PART)):
+            cuts.append(start.start())
+        parts = [self.pieces(new[a:b]) for a, b in zip(cuts, [*cuts[1:], len(new)])]
+        ids, lengths = (np.concatenate(c) for c in zip(*parts))
+        edges = places[np.append(0, np.cumsum(lengths))]
         if not text.isascii():
             data = np.frombuffer(text.encode(), np.uint8)
             edges = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[edges]
-        return np.append(pieces[:, 0], self.end_id), np.append(edges[:-1], edges[-1]), np.append(edges[1:], edges[-1])
+        return np.append(ids, self.end_id), np.append(edges[:-1], edges[-1]), np.append(edges[1:], edges[-1])
 
 
 def encoded(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -24,15 +24,19 @@ def vocabulary() -> bytes:
 
 @pytest.mark.parametrize("rule", ["identity", "nmt_nfkc", "nfkc_cf"])
 @pytest.mark.parametrize("single_spaces", [False, True])
-def test_ids_and_spans_equal_the_library(vocabulary, rule, single_spaces):
+def test_ids_and_spans_equal_the_library(vocabulary, rule, single_spaces, monkeypatch):
     """Also with the character maps that the library knows by name, which the vocabulary at hand does not use."""
     model = sentencepiece_model_pb2.ModelProto.FromString(vocabulary)
     if rule != "identity":
         named = sentencepiece.SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
         model.normalizer_spec.CopyFrom(sentencepiece_model_pb2.ModelProto.FromString(named).normalizer_spec)
     model.normalizer_spec.remove_extra_whitespaces = single_spaces
+    if single_spaces:  # characters without a piece are then unknown, not bytes
+        model.trainer_spec.byte_fallback = False
+        del model.pieces[3:259]
     model = model.SerializeToString()
     library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), PieceCodec(model)
+    monkeypatch.setattr(piece_codec, "PART", 5)
     rng = random.Random(7)
     texts = ["", " ", "  a  b ", *("".join(rng.choices(ALPHABET, k=rng.randint(1, 30))) for _ in range(1500))]
     for text in texts:
