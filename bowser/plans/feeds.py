@@ -9,6 +9,9 @@ never shuffled.  Flattening reports explode first and de-duplicate on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -209,13 +212,20 @@ def _json_type(value: str) -> Column:
     return F.when(name == "void", "null").when(name.isin("object", "array", "string", "boolean"), name).otherwise("number")
 
 
-def feed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every field that the documents' stations and prices carry: its JSON types, how often and when each was seen.
+@contextmanager
+def _repeated_fields_allowed(spark: SparkSession) -> Iterator[None]:
+    """Lets plans made and run inside parse objects that repeat a field, which otherwise read as NULL."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
-    Feeds send few different shapes of objects.  Objects are counted by shape
-    first, and only one sample of each shape is taken apart, level by level.
-    """
-    ensure_checkpoint_dir(spark)
+
+def _object_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sample of each shape of object in each feed and section, with how often and when it was seen."""
     docs = read_table(spark, tables_dir, "feed_docs")
     copies = docs.groupBy("file_name").agg(F.count(F.lit(1)).alias("copies"))
     body = docs.where(complete_object("body")).select("file_name", F.try_parse_json("body").alias("body"))
@@ -227,10 +237,23 @@ def feed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_doc = shaped.groupBy("file_name", "section", "shape").agg(F.count(F.lit(1)).alias("n"), F.any_value("item").alias("value"))
     seen = ["n", "first_seen", "last_seen"]
     fetched = fetched_at_of(F.col("file_name"))
-    level = per_doc.join(copies, "file_name").groupBy(feed_of(F.col("file_name")).alias("feed"), "section", "shape").agg(
+    return per_doc.join(copies, "file_name").groupBy(feed_of(F.col("file_name")).alias("feed"), "section", "shape").agg(
         F.sum(F.expr("n div copies")).alias("n"), F.min(fetched).alias("first_seen"), F.max(fetched).alias("last_seen"),
         F.any_value("value").alias("value"),
     ).select("feed", "section", F.lit("").alias("parent"), *seen, "value").checkpoint()
+
+
+def feed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the documents' stations and prices carry: its JSON types, how often and when each was seen.
+
+    Feeds send few different shapes of objects.  Objects are counted by shape
+    first, and only one sample of each shape is taken apart, level by level.  Of a
+    field that an object repeats, the last counts.
+    """
+    ensure_checkpoint_dir(spark)
+    with _repeated_fields_allowed(spark):
+        level = _object_shapes(spark, tables_dir)
+    seen = ["n", "first_seen", "last_seen"]
     fields = None
     while fields is None or not level.isEmpty():
         members = level.withColumnRenamed("value", "whole").lateralJoin(spark.tvf.variant_explode(F.col("whole").outer()))

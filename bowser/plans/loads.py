@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bowser.functions.timefmt import parse_day_first
@@ -122,11 +122,12 @@ class FuelStore:
         rows = document_average_rows(accepted)
         self.averages.merge(latest_per_key(rows, AVERAGE_KEYS, ["average_price"]), self.staging)
 
-    def refresh_averages(self, accepted: DataFrame) -> None:
-        """Recompute the average of every day and fuel in ``accepted`` from the whole price history."""
-        touched = document_price_rows(accepted).select(*AVERAGE_KEYS).distinct().alias("t")
-        means = self.prices.content().groupBy(*AVERAGE_KEYS).agg(F.avg("price").alias("average_price")).alias("m")
-        stored = self.averages.read()
+    def refresh_averages(self, touched: DataFrame) -> None:
+        """Recompute the averages of the days and fuels in ``touched`` (date, fuel_type) from the price history of these days."""
+        touched = touched.select(*AVERAGE_KEYS).distinct()
+        days = [r[0] for r in touched.select("date").distinct().collect()]  # a short calendar list
+        means = self.prices.read_partitions(days).groupBy(*AVERAGE_KEYS).agg(F.avg("price").alias("average_price")).alias("m")
+        stored, touched = self.averages.read(), touched.alias("t")
         untouched = stored.alias("s").join(touched, key_match(AVERAGE_KEYS, "s", "t"), "left_anti")
         fresh = touched.join(means, key_match(AVERAGE_KEYS, "t", "m"), "left").select("t.*", "m.average_price")
         replace_rows(untouched.unionByName(fresh, allowMissingColumns=True).select(*stored.columns), self.averages.path)
@@ -220,7 +221,7 @@ def daily_avg_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.initialize(tables_dir, ("fuel_prices", "average_fuel_prices"))
     parsed = _persisted_parse(spark, read_table(spark, tables_dir, "feed_docs"), os.path.join(store.root, "_parsed"))
     store.load_prices(parsed.where("accepted"))
-    store.refresh_averages(parsed.where("accepted"))
+    store.refresh_averages(document_price_rows(parsed.where("accepted")))
     return store.averages.content().select("date", "fuel_type", "average_price")
 
 
@@ -236,6 +237,46 @@ def prices_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(price_versions(spark, tables_dir), PRICE_KEYS, ["price", "state"]).select(*PRICE_COLUMNS)
 
 
+def withdrawal_changes(versions: DataFrame, withdrawn: Column) -> DataFrame:
+    """What the price history loses when the versions marked by ``withdrawn`` are taken out of ``versions``.
+
+    One row per key that disappears or gets back another price, with the price before and after.
+    Only keys with a withdrawn version are looked at.
+    """
+    touched = versions.where(withdrawn).select(*PRICE_KEYS).distinct()
+    version = F.struct(SRC, "price", "date")
+    same = key_match(PRICE_KEYS, "v", "t")
+    both = versions.alias("v").join(touched.alias("t"), same, "left_semi").groupBy(*PRICE_KEYS).agg(
+        F.max(version).alias("with"), F.max(F.when(~withdrawn, version)).alias("without")
+    )
+    removed = F.col("without").isNull()
+    before, after = clean_price("with.price"), clean_price("without.price")
+    return both.where(removed | ~before.eqNullSafe(after)).select(
+        *PRICE_KEYS, F.when(removed, "removed").otherwise("restored").alias("action"),
+        before.alias("withdrawn_price"), after.alias("restored_price"), F.col("with.date").alias("date"),
+    )
+
+
+def feed_withdrawal(
+    spark: SparkSession, tables_dir: str, first_day: str = "2025-01-06", last_day: str = "2025-01-12"
+) -> DataFrame:
+    """Undo the documents fetched from ``first_day`` to ``last_day``, and tell which prices that changed.
+
+    Writes the price history as the other documents leave it, and recomputes the stored
+    averages of the days and fuels whose prices changed.  The history follows from the documents
+    that remain, so withdrawing the same ones again changes nothing.
+    """
+    store = FuelStore(spark, new_work_dir(spark, "withdrawal"))
+    store.initialize(tables_dir, ("average_fuel_prices",))
+    versions = written_once(price_versions(spark, tables_dir), "versions")
+    fetched_on = F.to_date(F.col(SRC)["fetched_at"])
+    withdrawn = F.coalesce(fetched_on.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")), F.lit(False))
+    changes = written_once(withdrawal_changes(versions, withdrawn), "changes")
+    store.prices.write_new(latest_per_key(versions.where(~withdrawn), PRICE_KEYS, ["price", "state", "date"]))
+    store.refresh_averages(changes)
+    return changes.drop("date")
+
+
 def price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded prices that a later document changed, with the first and the last price.
 

@@ -86,10 +86,19 @@ def _typed_price(p: Column) -> Column:
     )
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def complete_object(body: str) -> Column:
-    """Whether a text is one JSON object and nothing after it: within brackets it is an array of one element."""
-    in_brackets = F.concat(F.lit("["), F.col(body), F.lit("]"))
-    return F.coalesce(F.ltrim(body).startswith("{") & (F.json_array_length(in_brackets) == 1), F.lit(False))
+    """Whether a text is one JSON object and nothing else.
+
+    The parser stops where the outermost value ends, so the text is read within an array and within
+    an object: whatever could close the one early is an error in the other.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), F.col(body), F.lit("}")), "v string", STRICT_JSON)["v"]
+    complete = F.col(body).rlike(r"^[ \t\r\n]*\{") & (F.size(in_array) == 1) & in_object.isNotNull()
+    return F.coalesce(complete, F.lit(False))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:

@@ -314,6 +314,15 @@ def price_revisions(tables_dir):
     return out
 
 
+def withdrawal(tables_dir, first, last):
+    out = []
+    for key, found in price_versions(tables_dir).items():
+        left = [price for price, at in found if at is None or not first <= at.date() <= last]
+        if not left or left[-1] != found[-1][0]:
+            out.append((*key, "restored" if left else "removed", found[-1][0], left[-1] if left else None))
+    return out
+
+
 def refreshed_averages(tables_dir):
     table = {(d, f): avg for d, f, avg in stored(tables_dir, "average_fuel_prices", ["date", "fuel_type", "average_price"])}
     days = {}

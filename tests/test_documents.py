@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,20 @@ def test_price_revisions(spark, tables_dir):
     assert_same_rows(loads.price_revisions(spark, tables_dir), _frame(feed_model.price_revisions(tables_dir), cols))
 
 
+def test_feed_withdrawal(spark, tables_dir):
+    cols = ["station_code", "last_updated", "fuel_type", "action", "withdrawn_price", "restored_price"]
+    expected = feed_model.withdrawal(tables_dir, dt.date(2025, 1, 6), dt.date(2025, 1, 12))
+    assert expected
+    assert_same_rows(loads.feed_withdrawal(spark, tables_dir), _frame(expected, cols))
+
+
+def test_withdrawing_again_changes_nothing(spark, sf_small):
+    versions = loads.price_versions(spark, sf_small)
+    gone = F.coalesce(F.to_date("_src.fetched_at") >= "2025-01-06", F.lit(False))
+    assert loads.withdrawal_changes(versions, gone).count() > 0
+    assert loads.withdrawal_changes(versions.where(~gone), gone).count() == 0
+
+
 def test_daily_avg_refresh(spark, tables_dir):
     cols = ["date", "fuel_type", "average_price"]
     assert_same_rows(loads.daily_avg_refresh(spark, tables_dir), _frame(feed_model.refreshed_averages(tables_dir), cols))
