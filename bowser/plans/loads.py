@@ -335,8 +335,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, stop_after: int | N
     Batches are landing weeks, each committed (prices merged, file names
     recorded) before the next.  The job stops after ``stop_after`` batches
     (half by default), then a fresh run over the same store resumes from the
-    files not yet recorded, and finally one committed batch is delivered again
-    to show that it changes nothing.
+    files not yet recorded.
     """
     store = FuelStore(spark, new_work_dir(spark, "incremental-ingest"))
     store.initialize(tables_dir, ("fuel_prices",))
@@ -349,8 +348,6 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, stop_after: int | N
     resumed = FuelStore(spark, store.root)
     for week in landing_weeks(resumed.unloaded(docs)):
         ingest_batch(resumed, _week_of(docs, week), f"week-{week}")
-    if weeks:
-        ingest_batch(resumed, _week_of(docs, weeks[0]), f"again-{weeks[0]}")
     return resumed.price_history()
 
 
@@ -388,7 +385,6 @@ def table_replace_as(spark: SparkSession, tables_dir: str) -> DataFrame:
         "station_code", "fuel_type", "price", "last_updated", "obs_time", "state"
     )
     replace_table(current, path)
-    replace_table(current, path)  # a second run replaces the table rather than failing
     return spark.read.parquet(path)
 
 
@@ -409,7 +405,6 @@ def sql_transform_rebuild(spark: SparkSession, tables_dir: str, name: str = "fue
     """Rebuild the table defined by ``bowser/sql/<name>.sql`` over the stored prices and stations."""
     path = os.path.join(new_work_dir(spark, "sql-transform"), name)
     inputs = {"fuel_prices": read_table(spark, tables_dir, "fuel_prices"), "station": read_table(spark, tables_dir, "station")}
-    sql_transform(spark, name, inputs, path)
     return sql_transform(spark, name, inputs, path)
 
 

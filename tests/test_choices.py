@@ -10,8 +10,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from bowser.functions.geo import haversine_km_py
 from bowser.operators.prices import observations
-from bowser.plans import quantiles, refuel, requests
+from bowser.plans import leaders, quantiles, refuel, requests
 from bowser.sources.tables import read_table
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -91,3 +92,39 @@ def test_ties_between_plans():
             if bought.max() <= 3:
                 plans.append(((bought * prices[days]).sum(), len(days), [-d for d in reversed(days)]))
         assert [-d for d in day[row == i]] == min(plans)[2] and units[row == i].sum() == 6 - first[i]
+
+
+def test_price_leaders(spark, tables_dir):
+    series = defaultdict(dict)
+    for r in _observed(spark, tables_dir).itertuples():
+        own = series[r.fuel_type, r.station_code]
+        own[r.obs_time] = max(own.get(r.obs_time, r.price), r.price)
+    moves = {}
+    for key, own in series.items():
+        times = sorted(own)
+        moves[key] = [(b, own[b] > own[a]) for a, b in zip(times, times[1:]) if own[a] != own[b]]
+    places = {}
+    for r in read_table(spark, tables_dir, "station").orderBy("lat", "lon").collect():
+        places.setdefault(r.station_code, (r.lat, r.lon))
+    near = [(a, b) for a in places for b in places if a != b and haversine_km_py(*places[a], *places[b]) <= 5]
+    votes = defaultdict(dict)
+    for fuel in {fuel for fuel, _ in series}:
+        for follower, leader in near:
+            led, n = moves.get((fuel, leader), []), 0
+            for time, up in moves.get((fuel, follower), []) if led else []:
+                earlier = [m for m in led if m[0] < time]
+                n += bool(earlier) and earlier[-1][1] == up and time - earlier[-1][0] <= dt.timedelta(hours=24)
+            if n:
+                votes[fuel][follower, leader] = n
+    expected = {}
+    for fuel, own in votes.items():
+        stations = sorted({s for pair in own for s in pair})
+        at = {s: i for i, s in enumerate(stations)}
+        given = np.zeros((len(stations), len(stations)))
+        for (follower, leader), n in own.items():
+            given[at[follower], at[leader]] = n
+        total = given.sum(axis=1, keepdims=True)
+        share = np.where(total > 0, given / np.maximum(total, 1), 1 / len(stations))
+        scores = np.linalg.solve(np.eye(len(stations)) - 0.85 * share.T, np.full(len(stations), 0.15 / len(stations)))
+        expected |= {(fuel, s): (given[:, i].sum(), pytest.approx(scores[i], rel=1e-7)) for i, s in enumerate(stations)}
+    assert {(r.fuel_type, r.station_code): (r.votes, r.score) for r in leaders.price_leaders(spark, tables_dir).collect()} == expected

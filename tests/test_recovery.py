@@ -10,6 +10,7 @@ import pytest
 
 from bowser.operators import keyed
 from bowser.operators.prices import current_prices
+from bowser.plans import loads
 from bowser.plans.history import price_cycle
 from bowser.sources.tables import read_table
 from bowser.streaming.ingest import PriceStream
@@ -37,6 +38,20 @@ def test_replacement_stopped_after_the_old_files_are_gone(spark, tmp_path, monke
         assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 10, 20, 30, 40]
 
 
+def test_running_again_replaces_a_table_and_loads_nothing_twice(spark, sf_small, tmp_path):
+    path = str(tmp_path / "table")
+    for n in (3, 5):
+        loads.replace_table(spark.range(n), path)
+    assert spark.read.parquet(path).count() == 5
+    store = loads.FuelStore(spark, str(tmp_path / "store"))
+    store.initialize(sf_small, ("fuel_prices",))
+    docs = read_table(spark, sf_small, "feed_docs")
+    loads.ingest_batch(store, docs, "first")
+    once = sorted(map(str, store.price_history().collect()))
+    loads.ingest_batch(store, docs, "again")
+    assert sorted(map(str, store.price_history().collect())) == once
+
+
 def test_stream_batch_stopped_before_current_prices_are_refreshed(spark, sf_small, tmp_path, monkeypatch):
     stream = PriceStream(spark, str(tmp_path / "store"), with_current=True)
     stream.initialize(sf_small)
