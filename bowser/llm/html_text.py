@@ -11,6 +11,7 @@ own best part, so articles in several sections stay whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import e, log
 
@@ -36,6 +37,7 @@ BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that can hold an article, rather than a piece of one.
 CONTAINERS = set("article body blockquote dd details div li main section td".split())
 #: Words in a class, id or role that name something other than the article.
@@ -59,10 +61,10 @@ class Element:
 
 
 def _named_boilerplate(attrs: str) -> bool:
-    """Whether a whole class, id or role names boilerplate, rather than a part of it."""
+    """Whether a whole class, id or role names boilerplate, rather than a part of it, or readers' comments of any kind."""
     for name in " ".join("".join(m) for m in NAMES.findall(attrs)).split():
         words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - FRAMES
-        if words and words <= BOILERPLATE:
+        if words and (words <= BOILERPLATE or "comments" in words):
             return True
     return False
 
@@ -74,15 +76,24 @@ def parse(html: str) -> Element:
     """
     body = Element("body")
     stack, at = [body], 0
+    opened: Counter = Counter()  # elements on the stack by tag, so that nothing is searched for in vain
+    blocks = [0]  # where blocks stand on the stack
 
     def text(upto: int) -> None:
         if upto > at:
             stack[-1].parts.append(unescape(html[at:upto]))
 
     def close(names: set[str], within: set[str] = frozenset()) -> None:
-        for i in range(len(stack) - 1, 0, -1):
+        """Ends the innermost element of ``names``, unless one of ``within`` lies further in."""
+        if not any(opened[n] for n in names):
+            return
+        places = reversed(blocks) if names <= BLOCKS else range(len(stack) - 1, 0, -1)
+        for i in places:
             if stack[i].tag in names:
+                opened.subtract(el.tag for el in stack[i:])
                 del stack[i:]
+                while blocks[-1] >= i:
+                    blocks.pop()
                 return
             if stack[i].tag in within:
                 return
@@ -103,9 +114,12 @@ def parse(html: str) -> Element:
         if tag in CLOSES:
             close(CLOSES[tag], HOLDS[tag])
         attrs = m["attrs"] or m["attrs2"] or ""
-        element = Element(tag, tag in LEFT_OUT or _named_boilerplate(attrs))
+        element = Element(tag, tag in LEFT_OUT or tag not in HEADINGS and _named_boilerplate(attrs))
         stack[-1].parts.append(element)
         if tag not in VOID:
+            if tag in BLOCKS:
+                blocks.append(len(stack))
+            opened[tag] += 1
             stack.append(element)
     text(len(html))
     _drop_left_out(_elements(body))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def test_article_stays_whatever_is_named_around_it(holder):
     assert main_text(f"<nav><ul>{MENU}</ul></nav>{article}<div class='share-buttons'>Share</div>").split("\n") == PLAIN
 
 
+def test_headings_stay_and_comments_of_any_name_go():
+    article = f"<article><h2 id=comments>Comments on the law</h2><p>{FIRST}</p><p>{SECOND}</p></article>"
+    assert main_text(f"{article}<div class=user-comments><p>{FIRST}</p></div>").split("\n") == ["Comments on the law", *PLAIN]
+
+
 def test_captions_stay():
     page = f"<article><p>{FIRST}</p><figure><img src=a.png><figcaption>A caption</figcaption></figure><p>{SECOND}</p></article>"
     assert main_text(page).split("\n") == [FIRST, "A caption", PLAIN[1]]
@@ -72,6 +79,14 @@ def test_deep_and_long_pages():
     assert main_text("<p>word</p>" * 50_000).count("word") == 50_000
 
 
+@pytest.mark.parametrize("page", ["<b>x " * 100_000, "<p><div>" + "<i>x " * 50_000 + "</u><hr>" * 50_000], ids=["inline", "rules"])
+def test_time_grows_with_the_page_only(page):
+    """Made-up pages with tags that nobody closes; searching all open elements for each would take minutes."""
+    start = time.process_time()
+    assert main_text(page).count("x") == page.count("x")
+    assert time.process_time() - start < 20
+
+
 def test_tables_of_pages(spark, sf_small):
     pages = spark.createDataFrame([(1, None), (2, "<p>a"), (2, "<p>a")], "page_id int, html string")
     rows = pages.select("page_id", extracted_text(F.col("html")).alias("t")).collect()
