@@ -17,24 +17,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bowser.llm.text import read
+from bowser.session import ensure_checkpoint_dir
 
 SHARDS = 24
 BITS = 4  # 16 bins per column
 RUN_ROWS = 50_000  # rows numbered by one task at a time
-PREFIX_BYTES = 7
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number in the column's order; texts count by the bytes after their common beginning."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, T.NumericType):
-        return F.col(f"`{name}`").cast("double")
-    text = F.col(f"`{name}`").cast("string")
-    ends = df.agg(F.min(text), F.max(text)).first()
-    low, high = ((x or "").encode() for x in ends)
-    common = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-    tail = F.substring(text.cast("binary"), common + 1, PREFIX_BYTES)
-    return F.conv(F.rpad(F.hex(tail), 2 * PREFIX_BYTES, "0"), 16, 10).cast("double")
+def _text_cuts(values: DataFrame, shares: list[float]) -> list[str]:
+    """The least texts that hold each share of the rows, with all that come before them.
+
+    Distinct texts are counted, put in order over many tasks, and added up from task to task.
+    """
+    counts = values.where("value is not null").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = ordered.groupBy("part").agg(F.sum("n").alias("own")).select(  # one row per task
+        "part", (F.sum("own").over(Window.orderBy("part")) - F.col("own")).alias("before"),
+        F.sum("own").over(Window.partitionBy()).alias("total"),
+    )
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    reached = ordered.join(F.broadcast(parts), "part").withColumn("share", upto / F.col("total"))
+    return [v for v in reached.agg(*[F.min(F.when(F.col("share") >= s, F.col("value"))) for s in shares]).first() if v is not None]
+
+
+def _binned(df: DataFrame, name: str, bits: int) -> Column:
+    """The column's bin: how many of the cuts between bins of about equal row counts lie below its value."""
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    value = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, T.NumericType):
+        value = value.cast("double")
+        cuts = df.agg(F.percentile_approx(value, shares, 10_000)).first()[0] or []
+    else:
+        value = value.cast("string")
+        cuts = _text_cuts(df.select(value.alias("value")), shares)
+    # A frequent value takes the bins of all quantiles it fills, so few values still spread over the whole grid.
+    return reduce(lambda a, b: a + b, [F.when(value > c, n).otherwise(0) for c, n in Counter(cuts).items()], F.lit(0))
 
 
 def hilbert_index(bins: list[Column], bits: int = BITS) -> Column:
@@ -44,6 +61,8 @@ def hilbert_index(bins: list[Column], bits: int = BITS) -> Column:
     inverted or exchanged as the curve's orientation demands, then Gray-decoded and
     their bits interleaved.
     """
+    if len(bins) == 1:  # on a single axis the curve is the axis
+        return bins[0].cast("long")
     n = len(bins)
     point = F.array(*[b.cast("long") for b in bins])
 
@@ -89,14 +108,8 @@ def hilbert_shards(
     place each.  A clashing column of ``docs`` is replaced.
     """
     docs = docs.drop("shard", "slot")
-    ordinals = [_ordinal(docs, c) for c in dimensions]
-    share = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = docs.agg(*[F.percentile_approx(o, share, 10_000) for o in ordinals]).first()
-    # A frequent value takes the bins of all quantiles it fills, so few values still spread over the whole grid.
-    bins = [
-        reduce(lambda a, b: a + b, [F.when(o > c, n).otherwise(0) for c, n in Counter(cut or []).items()], F.lit(0))
-        for o, cut in zip(ordinals, cuts)
-    ]
+    ensure_checkpoint_dir(docs.sparkSession)
+    bins = [_binned(docs, c, bits) for c in dimensions]
     cell = reduce(lambda a, b: a * (1 << bits) + b, bins, F.lit(0))
     placed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), cell.alias("cell"))
 
