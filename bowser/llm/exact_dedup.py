@@ -27,23 +27,15 @@ def without_spaces(text: Column) -> Column:
     return out
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, keep_id, group_size, kept) for every document.
+def _refined(source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids that may have copies, and the rows with these ids, judged by their own text.
 
-    Texts are equal when they are the same without ASCII white space; NULL equals
-    the empty text.  Of equal texts the one with the most characters before that
-    removal stays, then the one with the smallest id.  Rows that repeat an id
-    count one by one and share their fate; a NULL id sorts before all others.
-    Other columns are ignored.
+    The ids may bring in rows that only share the id of a candidate; their full hash tells them apart.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    squeezed = source.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), without_spaces(F.col("text")).alias("body")
-    )
-    sized = squeezed.select(
-        "doc_id", "chars", F.octet_length("body").alias("size"),
-        F.xxhash64(F.substring("body", 1, PREFIX_CHARS)).alias("prefix"),
+    ensure_checkpoint_dir(source.sparkSession)
+    chars = F.length(F.coalesce("text", F.lit(""))).alias("chars")
+    sized = source.select("doc_id", without_spaces(F.col("text")).alias("body")).select(
+        "doc_id", F.octet_length("body").alias("size"), F.xxhash64(F.substring("body", 1, PREFIX_CHARS)).alias("prefix")
     ).checkpoint()
 
     # By length, and within a length by prefix hash.  Written, so that the join can split a hot group.
@@ -55,32 +47,48 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         suspects = F.broadcast(suspects)
     whole = (
         source.join(suspects, source.doc_id.eqNullSafe(suspects.doc_id), "left_semi")
-        .select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"),
-                F.sha2(without_spaces(F.col("text")), 256).alias("digest"))
+        .select("doc_id", chars, F.sha2(without_spaces(F.col("text")), 256).alias("digest"))
     ).checkpoint()
-
-    groups = (
-        whole.groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("group_size"), F.min(F.struct(-F.col("chars"), F.col("doc_id"))).alias("best"))
-        .where("group_size > 1").select("digest", "group_size", F.col("best.doc_id").alias("keep_id"))
+    groups = whole.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("group_size"), F.min(F.struct(-F.col("chars"), F.col("doc_id"))).alias("best")
     ).checkpoint()
-    copies = whole.join(groups, "digest").groupBy("doc_id").agg(
-        F.max(F.struct("group_size", "keep_id")).alias("g")
-    ).select("doc_id", "g.keep_id", "g.group_size")
-    return (
-        sized.select("doc_id").alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"), "left")
-        .select("d.doc_id", F.when(F.col("c.group_size").isNull(), F.col("d.doc_id")).otherwise(F.col("c.keep_id"))
-                .alias("keep_id"), F.coalesce("c.group_size", F.lit(1)).cast("long").alias("group_size"))
-        .withColumn("kept", F.expr("doc_id <=> keep_id"))
+    judged = whole.join(groups, "digest").select(
+        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
+        F.struct(-F.col("chars"), F.col("doc_id")).eqNullSafe(F.col("best")).alias("kept"), "digest",
+    )
+    return suspects, judged
+
+
+def _with_single(judged: DataFrame, suspects: DataFrame, rows: DataFrame) -> DataFrame:
+    """``judged`` and those of ``rows`` whose ids have no copies."""
+    single = rows.join(suspects, rows.doc_id.eqNullSafe(suspects.doc_id), "left_anti")
+    return judged.unionByName(
+        single.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
     )
 
 
+def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, keep_id, group_size, kept) for every row.
+
+    Texts are equal when they are the same without ASCII white space; NULL equals
+    the empty text.  Of equal texts the one with the most characters before that
+    removal stays, then the one with the smallest id; a NULL id sorts before all others.
+    Rows that repeat an id, or have none, are judged each by its own text; if their texts
+    are equal and equally long too, nothing tells them apart and they stay or go together.
+    Other columns are ignored.
+    """
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    suspects, judged = _refined(source)
+    return _with_single(judged.drop("digest"), suspects, source.select("doc_id"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and its text's digest."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    digests = docs.select("doc_id", F.sha2(without_spaces(F.col("text")), 256).alias("text_sha256"))
-    digests = digests.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "digest_doc")
-    return duplicate_groups(docs).join(digests, F.expr("doc_id <=> digest_doc")).drop("digest_doc")
+    suspects, judged = _refined(docs)
+    # Written first: the join below then moves digests, not texts.
+    digests = docs.select("doc_id", F.sha2(without_spaces(F.col("text")), 256).alias("digest")).checkpoint()
+    return _with_single(judged, suspects, digests).withColumnRenamed("digest", "text_sha256")
 
 
 EXACT_DUPLICATES_SQL = r"""
