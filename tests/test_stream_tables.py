@@ -8,6 +8,7 @@ import json
 from bowser.sources.tables import TABLE_SCHEMAS
 from bowser.streaming.health import FeedHealthStream
 from bowser.streaming.ingest import PriceStream
+from bowser.streaming.offers import OfferWatch
 
 
 def _landed(spark, *docs):
@@ -46,3 +47,23 @@ def test_hours_are_reported_once_complete_and_corrected_by_late_files(spark, tmp
     late.coalesce(1).write.mode("append").parquet(landing)
     stream.run(landing)
     assert sorted((r.hour_start.hour, r.n_files) for r in stream.read().collect()) == [(1, 2), (2, 1)]
+
+
+def test_better_offers_in_any_order_of_arrival(spark, tmp_path):
+    """A lookup at 04:00: station 1 was at 180 before; 170 lands at 06:05 and is beaten at 07:05, too far away or too late for it."""
+    station = spark.createDataFrame([(c, -33.0, 151.0 + c / 100, "", "", "", "NSW") for c in (1, 2, 90)], TABLE_SCHEMAS["station"])
+    lookups = [(7, dt.datetime(2025, 1, 2, 4), -33.0, 151.0, 5.0, " u91", None, None), (8, None, None, None, 5.0, "U91", None, None)]
+    asked = spark.createDataFrame(lookups, TABLE_SCHEMAS["price_requests"])
+    before = _landed(spark, (1, [_price(180.0), _price(150.0, code=90)]))
+    after = _landed(spark, (6, [_price(170.0, 2, "02/01/2025 05:00:00"), _price(None, 1, "02/01/2025 05:00:00")]),
+                    (7, [_price(160.0, 1, "02/01/2025 06:00:00")]), (8, [_price("cheap")]))
+    parts = [rows.unionByName(asked.limit(0), allowMissingColumns=True) for rows in (before, after)]
+    parts.append(asked.unionByName(before.limit(0), allowMissingColumns=True))
+    for n, order in enumerate([(0, 2, 1), (1, 0, 2), (2, 1, 0, 0, 2)]):
+        watch = OfferWatch(spark, str(tmp_path / str(n)))
+        watch.initialize(station)
+        for epoch, part in enumerate(order):
+            watch._handle(parts[part], epoch)
+        watch._handle(parts[order[-1]], len(order) - 1)  # as after a stop before the batch was marked as done
+        assert [tuple(r) for r in watch.read().collect()] == [(7, 180.0, 2, 170.0, dt.datetime(2025, 1, 2, 6, 5))]
+        assert [r.reason for r in watch.rejected().collect()] == ["bad_price_value"]
