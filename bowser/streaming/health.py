@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bowser.operators.keyed import finish_replacement, path_exists, replace_rows
 from bowser.session import written_once
 from bowser.sources.feed import feed_of, parse_documents
-from bowser.streaming.ingest import landed_stream
+from bowser.streaming.ingest import BATCH_SIZE, landed_stream
 
 HEALTH_SCHEMA = "feed STRING, hour_start TIMESTAMP_NTZ, n_files BIGINT, n_rejected BIGINT, max_lag_seconds BIGINT"
 
@@ -79,9 +79,9 @@ class FeedHealthStream:
             kept = self._stored().where(F.col("day").isin(days)).join(new, ["feed", "hour_start"], "left_anti")
             replace_rows(kept.unionByName(new), self.table, "day")
 
-    def run(self, landing_dir: str, files_per_batch: int = 1) -> None:
+    def run(self, landing_dir: str, batch_size: int = BATCH_SIZE) -> None:
         query = (
-            health_updates(landed_stream(self.spark, landing_dir, files_per_batch))
+            health_updates(landed_stream(self.spark, landing_dir, batch_size))
             .writeStream.outputMode("update")
             .foreachBatch(self._upsert)
             .option("checkpointLocation", self.checkpoint)

@@ -67,3 +67,19 @@ def test_better_offers_in_any_order_of_arrival(spark, tmp_path):
         watch._handle(parts[order[-1]], len(order) - 1)  # as after a stop before the batch was marked as done
         assert [tuple(r) for r in watch.read().collect()] == [(7, 180.0, 2, 170.0, dt.datetime(2025, 1, 2, 6, 5))]
         assert [r.reason for r in watch.rejected().collect()] == ["bad_price_value"]
+
+
+def test_files_that_wait_are_taken_together_and_leave_stored_prices_in_place(spark, tmp_path, monkeypatch):
+    stored = spark.createDataFrame([(1, "01/01/2025 10:00:00", "U91", 180.0, "NSW")], TABLE_SCHEMAS["fuel_prices"])
+    stored.write.parquet(str(tmp_path / "fuel_prices.parquet"))
+    stream, landing, batches = PriceStream(spark, str(tmp_path / "store")), str(tmp_path / "landing"), []
+    stream.initialize(str(tmp_path))
+    files = set((tmp_path / "store" / "fuel_prices").rglob("*.parquet"))
+    for hour in (3, 2, 1):
+        _landed(spark, (hour, [_price(170.0 + hour)])).write.mode("append").parquet(landing)
+    handle = stream._handle
+    monkeypatch.setattr(stream, "_handle", lambda batch, epoch: (batches.append(epoch), handle(batch, epoch))[1])
+    stream.run(landing)
+    assert batches == [0]
+    assert set((tmp_path / "store" / "fuel_prices").rglob("*.parquet")) == files
+    assert [r.price for r in stream.store.price_history().collect()] == [173.0]
