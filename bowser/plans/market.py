@@ -33,13 +33,13 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def _suburb_current(prices: DataFrame, station: DataFrame) -> DataFrame:
     """Current prices of stations that have a suburb: state and suburb from the station row."""
-    cur = current_prices_of(prices).select("station_code", "fuel_type", "price")
+    cur = current_prices_of(prices, texts=()).select("station_code", "fuel_type", "price")
     return cur.join(suburb_stations(station).select("station_code", "state", "suburb"), "station_code")
 
 
 def _state_current(prices: DataFrame, station: DataFrame) -> DataFrame:
     """Current prices of stored stations: state and brand from the canonical station row."""
-    cur = current_prices_of(prices).select("station_code", "fuel_type", "price")
+    cur = current_prices_of(prices, texts=()).select("station_code", "fuel_type", "price")
     return cur.join(canonical_stations(station).select("station_code", "state", "brand"), "station_code")
 
 
@@ -59,7 +59,7 @@ SELECT station_code, fuel_type, price, obs_time, last_updated, state FROM cur"""
 
 def stale_prices(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, before: str = STALE_BEFORE) -> DataFrame:
     """Current prices whose observation is older than ``before``, with their age in days at ``as_of``."""
-    cur = current_prices_of(read_table(spark, tables_dir, "fuel_prices"))
+    cur = current_prices_of(read_table(spark, tables_dir, "fuel_prices"), texts=())
     return cur.where(F.col("obs_time") < F.lit(before).cast("timestamp_ntz")).select(
         "station_code",
         "fuel_type",
@@ -282,7 +282,7 @@ def approx_area_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 def station_price_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per stored station code: its details and the current price of each fuel in its own column."""
     prices, station = _inputs(spark, tables_dir)
-    cur = current_prices_of(prices).select("station_code", "fuel_type", "price")
+    cur = current_prices_of(prices, texts=()).select("station_code", "fuel_type", "price")
     card = cur.groupBy("station_code").pivot("fuel_type", KNOWN_FUELS).agg(F.first("price"))
     for f in KNOWN_FUELS:
         card = card.withColumnRenamed(f, f"price_{f.lower()}")
