@@ -8,6 +8,7 @@ import pytest
 
 from bowser.operators.prices import current_prices
 from bowser.operators.spatial import best_within_radius, index_points, lowest_within_radius, nearest_k
+from bowser.plans import requests
 
 # Made up for the test: 400 stations in a town of about 4 km, with prices that repeat.
 STATIONS = [(i, "E10", -33.8 + (i * 37 % 101) / 2500, 151.0 + (i * 53 % 97) / 2500, 150.0 + i * 29 % 23) for i in range(400)]
@@ -64,6 +65,12 @@ def test_nearest_stations_of_a_dense_town(town):
     assert own_cells.agg({"count": "max"}).first()[0] < 10
 
 
+def test_lookups_of_any_fuel_find_prices_with_their_stations(spark, sf_small):
+    plan = _plan(requests.prices_near(spark, sf_small))  # it runs from the last step to the first
+    inline = plan.index("inline(offers#")
+    assert "Join" not in plan[inline:plan.index("explode(", inline)]
+
+
 def test_texts_of_current_prices_are_read_only_for_those_who_want_them(spark):
     rows = [(1, "01/02/2025 10:00:00", "E10", 150.0, "NSW"), (1, "1/2/2025 10:00:00", "E10", 151.0, "ACT")]
     prices = spark.createDataFrame(rows, "station_code BIGINT, last_updated STRING, fuel_type STRING, price DOUBLE, state STRING")
