@@ -36,6 +36,14 @@ def test_day_first_times(spark):
     assert forms == ["padded", "unpadded", "12-hour", "12-hour", "invalid", "invalid"]
 
 
+def test_canonical_times_are_cast_and_impossible_ones_are_not_read(spark):
+    texts = ["29/02/2024 23:59:59", "29/02/2023 08:00:00", "01/01/2025 24:00:00", "01/01/2025 08:60:00", "01/01/0000 08:00:00",
+             "01/01/2025 08:00:00\n", "01/01/2025 08:00:00 "]
+    rows = spark.createDataFrame([(t,) for t in texts], "s STRING").select(parse_day_first("s").cast("string"))
+    assert [r[0] for r in rows.collect()] == ["2024-02-29 23:59:59", None, None, None, "0000-01-01 08:00:00", None, None]
+    assert "try_cast(" in rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_unreadable_time_fails_the_job(spark):
     rows = spark.createDataFrame([(1, "31/02/2023 08:00:00", "E10", 1.0, "NSW")], TABLE_SCHEMAS["fuel_prices"])
     with pytest.raises(PySparkException):
