@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from bowser.operators.prices import current_prices
 from bowser.operators.spatial import best_within_radius, index_points, lowest_within_radius, nearest_k
@@ -53,6 +54,27 @@ def test_lowest_offers_leave_a_cell_without_the_dearer_ones(town):
     assert "explode(filter(" in _plan(lowest)
 
 
+def test_lowest_offers_in_force(spark, town):
+    """Each station changes its price at an hour of its own; a few keep it all day."""
+    lookups, points = town
+    changing = points.selectExpr("*", "station_code % 7 = 0 as always", "int(station_code % 24) as hour")
+    before = changing.selectExpr("*", "0 as since", "if(always, 24, hour) as until")
+    after = changing.where("not always").selectExpr("* except (price)", "price - 20 + hour as price", "hour as since", "24 as until")
+    asked = lookups.selectExpr("*", "int(request_id * 4) as at")
+    lowest = lowest_within_radius(
+        asked, before.unionByName(after), ["fuel"], "price", lambda p: (p["since"] <= F.col("at")) & (F.col("at") < p["until"]), "always"
+    )
+    expected = set()
+    for x in LOOKUPS:
+        now = [(p - 20 + c % 24 if c % 7 and c % 24 <= x[0] * 4 else p, c) for p, _, c in _near(x)]
+        expected |= {(x[0], c, p) for p, c in now if p == min(now)[0]}
+    assert {(r.request_id, r.station_code, r.price) for r in lowest.collect()} == expected
+
+
+def test_answers_at_a_time_list_no_pair_of_lookup_and_station_before_choosing(spark, sf_small):
+    assert "explode(filter(" in _plan(requests.request_answers_at_time(spark, sf_small))
+
+
 def test_nearest_stations_of_a_dense_town(town):
     lookups, points = town
     found = nearest_k(lookups.drop("radius_km"), points, 3, ["fuel"]).collect()
