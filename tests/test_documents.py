@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bowser.functions.timefmt import parse_day_first
 from bowser.operators.prices import current_prices
 from bowser.plans import averages, feeds, insight, loads, requests, runlog
+from bowser.sources.feed import parse_documents
 from bowser.sources.tables import read_table
 from tests import feed_model
 from tests.oracle import assert_same_rows
@@ -124,3 +125,9 @@ def test_feed_field_inventory(spark, tables_dir):
 def test_request_answers_at_time(spark, tables_dir):
     cols = ["request_id", "station_code", "price", "obs_time", "distance_km"]
     assert_same_rows(requests.request_answers_at_time(spark, tables_dir), _frame(feed_model.answers_at_time(tables_dir), cols))
+
+
+def test_documents_are_dealt_out_before_they_are_parsed(spark, sf_small):
+    """One row group may hold all texts, so parsing must not stay in the task that reads it."""
+    plan = parse_documents(read_table(spark, sf_small, "feed_docs").coalesce(1))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan.split("RepartitionByExpression [file_name")[0] and "from_json" not in plan.split("RepartitionByExpression [file_name")[1]
