@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bowser.operators.keyed import finish_replacement, path_exists, replace_rows
 from bowser.session import written_once
-from bowser.sources.feed import feed_of, parse_documents
+from bowser.sources.feed import dealt_out, feed_of, parse_documents
 from bowser.streaming.ingest import BATCH_SIZE, landed_stream
 
 HEALTH_SCHEMA = "feed STRING, hour_start TIMESTAMP_NTZ, n_files BIGINT, n_rejected BIGINT, max_lag_seconds BIGINT"
@@ -26,7 +26,7 @@ HEALTH_SCHEMA = "feed STRING, hour_start TIMESTAMP_NTZ, n_files BIGINT, n_reject
 
 def health_updates(landed: DataFrame) -> DataFrame:
     """Streaming hourly aggregates per feed: files, rejected files, worst landing delay."""
-    parsed = parse_documents(landed).select(
+    parsed = parse_documents(dealt_out(landed)).select(
         "file_name",
         "landed_at",
         feed_of(F.col("file_name")).alias("feed"),

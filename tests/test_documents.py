@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from bowser.functions.timefmt import parse_day_first
 from bowser.operators.prices import current_prices
 from bowser.plans import averages, feeds, insight, loads, requests, runlog
-from bowser.sources.feed import parse_documents
 from bowser.sources.tables import read_table
+from bowser.streaming.health import health_updates
 from tests import feed_model
 from tests.oracle import assert_same_rows
 
@@ -129,5 +129,6 @@ def test_request_answers_at_time(spark, tables_dir):
 
 def test_documents_are_dealt_out_before_they_are_parsed(spark, sf_small):
     """One row group may hold all texts, so parsing must not stay in the task that reads it."""
-    plan = parse_documents(read_table(spark, sf_small, "feed_docs").coalesce(1))._jdf.queryExecution().optimizedPlan().toString()
-    assert "from_json" in plan.split("RepartitionByExpression [file_name")[0] and "from_json" not in plan.split("RepartitionByExpression [file_name")[1]
+    plan = health_updates(read_table(spark, sf_small, "feed_docs"))._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("RepartitionByExpression [file_name")  # a plan runs from the last step to the first
+    assert "from_json" in after and "from_json" not in before
