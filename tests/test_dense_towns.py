@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from bowser.operators import spatial
 from bowser.operators.prices import current_prices
 from bowser.operators.spatial import best_within_radius, index_points, lowest_within_radius, nearest_k
 from bowser.plans import requests
@@ -100,3 +101,17 @@ def test_texts_of_current_prices_are_read_only_for_those_who_want_them(spark):
     bare = current_prices(prices, texts=())
     assert bare.columns == ["station_code", "fuel_type", "price", "obs_time"] and bare.first()["price"] == 151.0
     assert "state" not in _plan(bare).split("LogicalRDD")[0]
+
+
+def test_nearest_from_afar_meets_a_few_points_of_each_cell(spark, town):
+    """Lookups far from the town, such as those placed at 0, 0, must not list all its stations."""
+    _, points = town
+    far = [(0, "E10", 0.0, 0.0), (1, "E10", 51.5, -0.1), (2, "E10", -33.8, -29.0), (3, "E10", 89.9, 10.0)]
+    far += [(10 + i, "E10", -33.81 + i % 9 / 150, 150.99 + i / 900) for i in range(50)]  # in the town and at its edges
+    found = nearest_k(spark.createDataFrame(far, "request_id BIGINT, fuel STRING, lat DOUBLE, lon DOUBLE"), points, 3, ["fuel"]).collect()
+    for i, _, lat, lon in far:
+        nearest = sorted((_km(lat, lon, a, b), code) for code, _, a, b, _ in STATIONS)[:3]
+        assert [r.station_code for r in sorted(found, key=lambda r: r["rank"]) if r.request_id == i] == [code for _, code in nearest]
+    cells = spatial._nearest_cells(points, ["fuel"]).selectExpr("size(points) as n", "whole")
+    assert cells.agg(F.max("n")).first()[0] <= spatial.LISTED + 1 < len(STATIONS)
+    assert cells.where(f"whole and n > {spatial.LISTED}").isEmpty()
