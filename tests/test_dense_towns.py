@@ -115,3 +115,21 @@ def test_nearest_from_afar_meets_a_few_points_of_each_cell(spark, town):
     cells = spatial._nearest_cells(points, ["fuel"]).selectExpr("size(points) as n", "whole")
     assert cells.agg(F.max("n")).first()[0] <= spatial.LISTED + 1 < len(STATIONS)
     assert cells.where(f"whole and n > {spatial.LISTED}").isEmpty()
+
+
+def test_coverage_gaps_are_searched_once(spark, tmp_path):
+    """One lookup is served, one is not; the result reads the gaps found, instead of searching all lookups again."""
+    rows = {  # made up for the test
+        "price_requests": "1L as request_id, timestamp_ntz'2025-01-01 08:00:00' as requested_at, -33.8D as lat, 151D as lon, 'E10' as fuel_type, "
+        "'X' as suburb, explode(array(2D)) as radius_km",
+        "fuel_prices": "7L as station_code, '01/01/2025 07:00:00' as last_updated, 'E10' as fuel_type, 180D as price, 'NSW' as state",
+        "station": "7L as station_code, -33.8D as lat, 151D as lon, 'N' as name, 'B' as brand, 'A' as address, 'NSW' as state",
+    }
+    for name, row in rows.items():
+        table = spark.range(1).selectExpr(*row.split(", "))
+        if name == "price_requests":
+            table = table.union(table.withColumn("request_id", F.lit(2).cast("long")).withColumn("lat", F.lit(-34.8)))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    gaps = requests.request_coverage_gaps(spark, str(tmp_path))
+    assert not [f for f in gaps.inputFiles() if "price_requests" in f]
+    assert [(r.request_id, round(r.nearest_km)) for r in gaps.collect()] == [(2, 111)]
